@@ -86,12 +86,12 @@ def test_tolerance(spark):
 
 
 def test_lossless_odd_cells(spark, tmp_path):
-    rows = [(1, "", None, " a\tb ", "NA", "01", "é\nx", 'q"uote')]  # made-up cells for the test
+    rows = [(1, "", None, " a\tb ", "NA", "01", "é\nx"), (2, 'q"uote', "null", "", None, " ", "")]  # made-up cells for the test
     df = spark.createDataFrame(rows, prices.LIVE_SCHEMA)
     p = str(tmp_path / "t")
     prices.write_text_table(df, p)
     back = prices.read_text_table(spark, p, prices.LIVE_SCHEMA)
-    assert back.collect() == df.collect()
+    assert sorted(back.collect()) == sorted(df.collect())
     p2 = str(tmp_path / "t2")
     prices.write_text_table(back, p2)
-    assert prices.read_text_table(spark, p2, prices.LIVE_SCHEMA).collect() == df.collect()
+    assert sorted(prices.read_text_table(spark, p2, prices.LIVE_SCHEMA).collect()) == sorted(df.collect())
