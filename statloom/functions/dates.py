@@ -39,8 +39,8 @@ def release_quarter(name: Column) -> Column:
     ``2019Q4 ...``, ``Q1 2023 ...``, ``PINANGQ12022``, ``...Q32021(Revise08122021)``.
     """
     low = F.lower(name)
-    yq = r"(?<![0-9])(20[0-9]{2})\s*q([1-4])(?![0-9])"
-    qy = r"q([1-4])\s*(20[0-9]{2})(?![0-9])"
+    yq = r"(?<![0-9])([0-9]{4})\s*q([1-4])"
+    qy = r"q([1-4])\s*([0-9]{4})(?![0-9])"
     pos_yq = F.regexp_instr(low, F.lit(yq))
     pos_qy = F.regexp_instr(low, F.lit(qy))
     from_yq = make_quarter(F.regexp_extract(low, yq, 1), F.regexp_extract(low, yq, 2))
