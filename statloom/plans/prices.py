@@ -97,14 +97,18 @@ def append_new_periods(live: DataFrame, new: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------- live-table sink
 
-def append_to_live(spark: SparkSession, live_path: str, new: DataFrame, staging_root: str) -> int:
+def append_to_live(spark: SparkSession, live_path: str, new: DataFrame, staging_root: str | None) -> int | None:
     """Append only unseen months of ``new`` to the Parquet live table at ``live_path``.
 
-    The delta is staged first (the live table is also its input), then appended whole, so a
-    month is either fully loaded or not at all.  Returns the number of rows appended; a
-    second call with the same input appends nothing.
+    The append commits as one job, so a month is either fully loaded or not at all, and a
+    second call with the same input appends nothing.  With a ``staging_root`` the delta is
+    materialised first and the number of rows appended is returned; without one it is
+    appended directly (the live files are listed before the write starts) and None is returned.
     """
     live = spark.read.schema(LIVE_SCHEMA).parquet(live_path)
+    if staging_root is None:
+        delta_rows(live, new).write.mode("append").parquet(live_path)
+        return None
     stage = f"{staging_root}/delta-{dt.datetime.now().strftime('%H%M%S%f')}"
     delta_rows(live, new).write.mode("overwrite").parquet(stage)
     staged = spark.read.schema(LIVE_SCHEMA).parquet(stage)

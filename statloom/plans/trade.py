@@ -178,8 +178,14 @@ def trade_by_commodity_append(spark: SparkSession, data_dir: str, run_date: dt.d
     return result
 
 
-def append_months(spark: SparkSession, rows: DataFrame, live_path: str) -> int:
-    """Append rows of months absent from the live Parquet table (created when absent); returns rows added."""
+def append_months(spark: SparkSession, rows: DataFrame, live_path: str, staged: bool = True) -> int | None:
+    """Append rows of months absent from the live Parquet table (created when absent).
+
+    The write commits as one job, so a month is loaded whole or not at all, and a replay finds
+    its months loaded and appends nothing.  ``staged`` first materialises the delta to report
+    how many rows were appended; otherwise the delta is appended directly (the live table's
+    files are listed before the write starts) and None is returned.
+    """
     from pyspark.errors import AnalysisException
 
     try:
@@ -188,6 +194,9 @@ def append_months(spark: SparkSession, rows: DataFrame, live_path: str) -> int:
         delta = rows.join(months, "month", "left_anti").select(*rows.columns)
     except AnalysisException:
         delta = rows
+    if not staged:
+        delta.write.mode("append").parquet(live_path)
+        return None
     stage = f"{live_path}_staging/{dt.datetime.now().strftime('%H%M%S%f')}"
     delta.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
