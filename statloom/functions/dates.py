@@ -49,3 +49,34 @@ def release_quarter(name: Column) -> Column:
         F.when((pos_yq > 0) & ((pos_qy == 0) | (pos_yq <= pos_qy)), from_yq)
         .when(pos_qy > 0, from_qy)
     )
+
+
+# Month abbreviations of ``Mon-yy`` cells.
+MONTH_ABBREVIATIONS = {"jan": 1, "feb": 2, "mar": 3, "apr": 4, "may": 5, "jun": 6,
+                       "jul": 7, "aug": 8, "sep": 9, "oct": 10, "nov": 11, "dec": 12}
+SHEET_EPOCH = "1899-12-30"
+SERIAL_RANGE = (32874, 73051)
+
+
+def sheet_date(c: Column) -> Column:
+    """A sheet date cell: a day serial in 32874-73051 counted from 1899-12-30 (floored),
+    ``Mon-yy`` text (the month's first day; years 69-99 are 1900s), or an ISO date.
+    Blank and anything else give NULL; :func:`sheet_date_violations` reports the latter."""
+    s = F.regexp_replace(c, r"^\s+|\s+$", "")
+    num = F.when(s.rlike(r"^[0-9]+(\.[0-9]+)?$"), s.try_cast("double"))
+    serial = F.when(num.between(*SERIAL_RANGE),
+                    F.date_add(F.lit(SHEET_EPOCH).cast("date"), F.floor(num).cast("int")))
+    m = r"^([A-Za-z]{3})-([0-9]{2})$"
+    month_map = F.create_map(*[F.lit(x) for kv in MONTH_ABBREVIATIONS.items() for x in kv])
+    month_no = F.try_element_at(month_map, F.lower(F.regexp_extract(s, m, 1)))
+    yy = F.regexp_extract(s, m, 2).try_cast("int")
+    mon = F.when(s.rlike(m) & month_no.isNotNull(),
+                 F.make_date(F.when(yy >= 69, yy + 1900).otherwise(yy + 2000), month_no, F.lit(1)))
+    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, ISO))
+    return F.coalesce(serial, mon, iso)
+
+
+def sheet_date_violations(df, col: str):
+    """Rows whose non-blank date cell is none of the accepted forms (empty means all parse)."""
+    s = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
+    return df.filter((F.coalesce(s, F.lit("")) != "") & sheet_date(F.col(col)).isNull())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +59,8 @@ def guarded_replace(spark: SparkSession, df: DataFrame, target: str, staging_roo
     """Replace ``target`` with ``df`` unless it would lose more than ``max_shrink`` of its rows."""
     try:
         old_rows = spark.read.parquet(target).count()
-    except Exception:  # an absent target is created
-        old_rows = 0
+    except AnalysisException:
+        old_rows = 0  # an absent target is created
     stage = f"{staging_root}/{uuid.uuid4().hex}"
     df.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
@@ -77,8 +78,8 @@ def upsert_table(spark: SparkSession, new: DataFrame, target: str, staging_root:
     """
     try:
         current = spark.read.parquet(target)
-    except Exception:
-        current = spark.createDataFrame([], new.schema)
+    except AnalysisException:
+        current = spark.createDataFrame([], new.schema)  # an absent target is created
     merged = upsert_by_key(current, new, keys)
     stage = f"{staging_root}/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(stage)
