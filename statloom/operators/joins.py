@@ -45,3 +45,13 @@ def join_one_to_one(left: DataFrame, right: DataFrame, keys: list[str], how: str
     raise_if_any(duplicate_keys(left, keys), f"duplicate keys {keys} on the left side")
     raise_if_any(duplicate_keys(right, keys), f"duplicate keys {keys} on the right side")
     return left.join(right, keys, how)
+
+
+def spread(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over the default parallelism when ``source`` (a plain scan)
+    yields fewer input partitions, as one unsplittable file does; per-row work after it then
+    runs on every core.  Inputs already split wider are returned unchanged (no shuffle)."""
+    parallelism = source.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from statloom.functions.numbers import DECIMAL_WITH_EXPONENT, PLAIN_DECIMAL, plain_number
 from statloom.functions.text import clean_name, letters_upper, pad_code, recode, strip
 from statloom.operators.gates import GateError, missing_periods
+from statloom.operators.joins import sized_broadcast, spread
 from statloom.session import scratch_dir
 from statloom.sinks.snapshots import write_snapshot
 from statloom.sources.files import TRADE_EXTENSIONS, inbox_files
@@ -98,7 +99,14 @@ def trade_file_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_layouts(grid: DataFrame) -> DataFrame:
-    """Per kept file: header row, the state, chapter and partner positions, and its value columns."""
+    """Per kept file: header row, the state, chapter and partner positions, its value columns, and
+    the file's rank in name order.
+
+    The table has one row per file and is persisted: it is joined to every data row and counted
+    before it may be broadcast.  The rank turns "later file, then later row" into one ``long``
+    (``file_rank << 32 | row``), so keep-last aggregations stay in hash aggregation; the window
+    that assigns it runs over file names only.
+    """
     headers = header_rows(grid)
     cols = F.col("columns")
     hs_exact = first_index(cols, lambda c: c == "chapter")
@@ -114,7 +122,8 @@ def file_layouts(grid: DataFrame) -> DataFrame:
     values = value_columns(headers).groupBy("file").agg(
         F.collect_list(F.struct("position", "month", "type_of_trade")).alias("values")
     )
-    return roles.join(values, "file")
+    ranked = roles.join(values, "file").withColumn("file_rank", F.row_number().over(Window.orderBy("file")))
+    return ranked.persist()
 
 
 # ---------------------------------------------------------------------------- reshape
@@ -127,18 +136,23 @@ def melted_rows(grid: DataFrame) -> DataFrame:
     is small and shuffles both sides by file otherwise.
     """
     layouts = file_layouts(grid)
-    body = first_sheet(grid).join(layouts, "file").filter(F.col("row") > F.col("header_row"))
+    body = first_sheet(grid).join(sized_broadcast(layouts), "file").filter(F.col("row") > F.col("header_row"))
+    body = spread(body, grid)
     state = cell(F.col("state_pos"))
     body = body.filter(~letters_upper(state).isin(*NON_STATE_ROWS))
     country = cell(F.col("country_pos"))
     rows = body.select(
-        "file", "row",
+        "file", "row", F.col("file_rank").alias("_rank"),
+        ((F.col("file_rank").cast("long") * F.lit(1 << 32)) + F.col("row")).alias("_order"),
         state.alias("state"),
         pad_code(cell(F.col("hs_pos"))).alias("hs"),
         recode(country, COUNTRY_ALIASES).alias("country"),
-        F.inline(F.transform("values", lambda v: F.struct(
-            v["month"].alias("month"), v["type_of_trade"].alias("type_of_trade"),
-            plain_number(cell(v["position"])).alias("trade_values")))),
+        "cells",
+        F.explode("values").alias("v"),
+    ).select(
+        "file", "row", "_rank", "_order", "state", "hs", "country",
+        F.col("v.month").alias("month"), F.col("v.type_of_trade").alias("type_of_trade"),
+        plain_number(cell(F.col("v.position"))).alias("trade_values"),
     )
     return rows
 
@@ -146,11 +160,11 @@ def melted_rows(grid: DataFrame) -> DataFrame:
 def last_file_wins(rows: DataFrame, by_file: bool = False) -> DataFrame:
     """One row per key: the value of the last file by name, then the last row.
 
-    A partial aggregation (``max_by`` on ``(file, row)``) rather than a window, so a hot key
-    is combined map-side.  With ``by_file`` the rule applies within each file only.
+    A partial hash aggregation (``max_by`` on the file-rank/row ``long``) rather than a window,
+    so a hot key is combined map-side.  With ``by_file`` the rule applies within each file only.
     """
     keys = (["file"] if by_file else []) + KEY
-    order = F.col("row") if by_file else F.struct("file", "row")
+    order = F.col("row") if by_file else F.col("_order")
     return rows.groupBy(*keys).agg(F.max_by("trade_values", order).alias("trade_values"))
 
 
@@ -272,19 +286,23 @@ def trade_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_report(grid: DataFrame) -> DataFrame:
-    """Keys present in two or more files whose first and last file values differ."""
-    per_file = last_file_wins(melted_rows(grid), by_file=True)
+    """Keys present in two or more files whose first and last file values differ.
+
+    Files are compared by their rank in name order, so both aggregations are hash aggregations;
+    the file names are joined back from the per-file table.
+    """
+    rows = melted_rows(grid)
+    per_file = rows.groupBy("_rank", *KEY).agg(F.max_by("trade_values", "row").alias("v"))
     g = per_file.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_files"),
-        F.min(F.struct("file", "trade_values")).alias("first"),
-        F.max(F.struct("file", "trade_values")).alias("last"),
-    )
-    return g.filter((F.col("n_files") >= 2) & ~F.col("first.trade_values").eqNullSafe(F.col("last.trade_values"))).select(
-        *KEY,
-        F.col("first.file").alias("first_file"), F.col("last.file").alias("last_file"),
-        F.col("first.trade_values").alias("first_value"), F.col("last.trade_values").alias("last_value"),
-        "n_files",
-    )
+        F.min("_rank").alias("_first"), F.max("_rank").alias("_last"),
+        F.min_by("v", "_rank").alias("first_value"), F.max_by("v", "_rank").alias("last_value"),
+    ).filter((F.col("n_files") >= 2) & ~F.col("first_value").eqNullSafe(F.col("last_value")))
+    names = sized_broadcast(file_layouts(grid).select(F.col("file_rank").alias("_r"), "file"))
+    first = names.select(F.col("_r").alias("_first"), F.col("file").alias("first_file"))
+    last = names.select(F.col("_r").alias("_last"), F.col("file").alias("last_file"))
+    return g.join(first, "_first").join(last, "_last").select(
+        *KEY, "first_file", "last_file", "first_value", "last_value", "n_files")
 
 
 def trade_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +359,7 @@ def trade_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 def text_in_numbers(grid: DataFrame, n: int = 5) -> DataFrame:
     """Per file, the first ``n`` distinct non-numeric texts (code-point order) in value cells of kept rows."""
     layouts = file_layouts(grid)
-    body = first_sheet(grid).join(layouts, "file").filter(F.col("row") > F.col("header_row"))
+    body = first_sheet(grid).join(sized_broadcast(layouts), "file").filter(F.col("row") > F.col("header_row"))
     body = body.filter(~letters_upper(cell(F.col("state_pos"))).isin(*NON_STATE_ROWS))
     texts = body.select("file", F.explode(F.transform("values", lambda v: cell(v["position"]))).alias("raw"))
     t = F.regexp_replace(strip(F.col("raw")), r"^'+", "")
