@@ -18,7 +18,7 @@ from statloom.functions.numbers import DECIMAL_WITH_EXPONENT, PLAIN_DECIMAL, pla
 from statloom.functions.text import clean_name, letters_upper, pad_code, recode, strip
 from statloom.operators.gates import GateError, missing_periods
 from statloom.operators.joins import sized_broadcast, spread
-from statloom.session import scratch_dir
+from statloom.session import cut_lineage, scratch_dir
 from statloom.sinks.snapshots import write_snapshot
 from statloom.sources.files import TRADE_EXTENSIONS, inbox_files
 from statloom.sources.grids import cell, first_index, kept_rows
@@ -102,7 +102,7 @@ def file_layouts(grid: DataFrame) -> DataFrame:
     """Per kept file: header row, the state, chapter and partner positions, its value columns, and
     the file's rank in name order.
 
-    The table has one row per file and is persisted: it is joined to every data row and counted
+    The table has one row per file and is stored once (lineage cut): it is joined to every data row and counted
     before it may be broadcast.  The rank turns "later file, then later row" into one ``long``
     (``file_rank << 32 | row``), so keep-last aggregations stay in hash aggregation; the window
     that assigns it runs over file names only.
@@ -123,7 +123,7 @@ def file_layouts(grid: DataFrame) -> DataFrame:
         F.collect_list(F.struct("position", "month", "type_of_trade")).alias("values")
     )
     ranked = roles.join(values, "file").withColumn("file_rank", F.row_number().over(Window.orderBy("file")))
-    return ranked.persist()
+    return cut_lineage(ranked)
 
 
 # ---------------------------------------------------------------------------- reshape

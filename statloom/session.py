@@ -32,3 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path for one run of one job (never reused, never cleared)."""
     return f"{checkpoint_root(spark)}/statloom/{purpose}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and continue from the stored copy.
+
+    Used where a job derives many small tables from one intermediate result: later plans start
+    from the stored rows, so they stay shallow to analyse, and a lost executor does not force
+    recomputation of everything before this point.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
