@@ -80,3 +80,16 @@ def sheet_date_violations(df, col: str):
     """Rows whose non-blank date cell is none of the accepted forms (empty means all parse)."""
     s = F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
     return df.filter((F.coalesce(s, F.lit("")) != "") & sheet_date(F.col(col)).isNull())
+
+
+def release_year(name: Column) -> Column:
+    """The last standalone ``20xx`` in a name (not inside a longer digit run), else NULL."""
+    years = F.regexp_extract_all(name, F.lit(r"(?<![0-9])(20[0-9]{2})(?![0-9])"), 1)
+    return F.try_element_at(years, F.lit(-1)).try_cast("int")
+
+
+def base_year(text: Column) -> Column:
+    """Base year from ``(2015=100)`` or the end of a ``2005-2021`` span, else NULL."""
+    eq = F.regexp_extract(text, r"\((20[0-9]{2})\s*=\s*100\)", 1)
+    span = F.regexp_extract(text, r"(?:19|20)[0-9]{2}\s*-\s*(20[0-9]{2})", 1)
+    return F.coalesce(F.nullif(eq, F.lit("")), F.nullif(span, F.lit(""))).try_cast("int")

@@ -55,3 +55,11 @@ def spread(df: DataFrame, source: DataFrame) -> DataFrame:
     if source.rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism)
+
+
+def merge_topics(frames: list[DataFrame | None], keys: list[str]) -> DataFrame:
+    """Chain of full outer joins on ``keys`` (NULL matching NULL); unavailable inputs (None) are skipped."""
+    present = [f for f in frames if f is not None]
+    if not present:
+        raise ValueError("no topic is available")
+    return reduce(lambda a, b: null_safe_join(a, b, keys, "full"), present)
