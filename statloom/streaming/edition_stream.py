@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from statloom.plans.per_capita import DEFAULT_AS_OF, extract, unreadable, with_recency
 from statloom.streaming.runner import start_file_stream
-from statloom.streaming.trade_stream import GRID_SCHEMA
+from statloom.sources.grids import GRID_SCHEMA
 
 STORE_COLUMNS = ["State", "Year", "gdp_per_capita_rm", "gdp_per_capita_malaysia", "data_status", "recency", "file"]
 

@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from pyspark.sql import functions as F
 
 from statloom.plans.trade import KEY, append_months, last_file_wins, melted_rows
+from statloom.sources.grids import GRID_SCHEMA
 from statloom.streaming.runner import start_file_stream
 
-GRID_SCHEMA = StructType([
-    StructField("file", StringType()),
-    StructField("sheet", StringType()),
-    StructField("sheet_no", IntegerType()),
-    StructField("row", IntegerType()),
-    StructField("cells", ArrayType(StringType())),
-])
 
 
 def first_file_per_month(batch: DataFrame) -> DataFrame:
