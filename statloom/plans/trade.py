@@ -188,7 +188,7 @@ def trade_by_commodity_append(spark: SparkSession, data_dir: str, run_date: dt.d
     snap = write_snapshot(out, f"{root}/parquet", run_date, "parquet")
     result = spark.read.parquet(snap)
     write_snapshot(result, f"{root}/csv", run_date, "csv", csv_date_format="yyyy/MM/dd")
-    append_months(spark, result, f"{root}/live")
+    append_months(spark, result, f"{root}/live", staged=False)
     return result
 
 
