@@ -98,3 +98,21 @@ def test_release_and_base_year(spark):
 def test_missing_periods_quarters(spark):
     df = spark.createDataFrame([(dt.date(2021, 4, 1),), (dt.date(2021, 10, 1),)], "Date date")
     assert [r.Date for r in gates.missing_periods(df, "Date", "2021-04-01", "3 months").collect()] == [dt.date(2021, 7, 1)]
+
+
+def test_gdp_by_activity_newest_edition_and_total(spark):
+    from statloom.plans import activity
+    # Made-up editions of the activity table; the newer one revises 2021 and prints no total.
+    rows = [("old.xlsx", "Jad 1", 1, 0, [None, "JADUAL", "1"]),
+            ("old.xlsx", "Jad 1", 1, 1, [None, "Aktiviti", "2019", "2020", "2021"]),
+            ("old.xlsx", "Jad 1", 1, 2, [None, "Pertanian", "1", "2", "3"]),
+            ("old.xlsx", "Jad 1", 1, 3, [None, "Jumlah", "10", "20", "30"]),
+            ("new.xlsx", "Jad 1", 1, 0, [None, "Aktiviti", "2020", "2021", "2022e"]),
+            ("new.xlsx", "Jad 1", 1, 1, [None, "Pertanian", "5", "6", "-"]),
+            ("new.xlsx", "Jad 43-44", 2, 0, [None, "x"])]
+    g = spark.createDataFrame(rows, "file string, sheet string, sheet_no int, row int, cells array<string>")
+    out = {(r.year, r.activity): (r.value_rm_mil, r.calculated) for r in activity.by_activity(g).collect()}
+    assert out[(2019, "Pertanian")] == (1.0, False)
+    assert out[(2021, "Pertanian")] == (6.0, False)
+    assert out[(2021, "Total")] == (30.0, False)
+    assert (2022, "Pertanian") not in out and (2022, "Total") not in out
