@@ -116,3 +116,19 @@ def test_gdp_by_activity_newest_edition_and_total(spark):
     assert out[(2021, "Pertanian")] == (6.0, False)
     assert out[(2021, "Total")] == (30.0, False)
     assert (2022, "Pertanian") not in out and (2022, "Total") not in out
+
+
+def test_sized_broadcast_falls_back_above_its_limit(spark):
+    small = spark.range(10)
+    assert joins.sized_broadcast(small, max_rows=5) is small
+    hinted = joins.sized_broadcast(small, max_rows=100)
+    assert hinted is not small
+    plan = spark.range(1000).join(hinted, "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan.lower()
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism * 2)
+    assert joins.spread(narrow, narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert joins.spread(wide, wide) is wide
