@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 
 REMEMBERED = 600_000  # distinct pieces kept per worker process; later ones are encoded again
+MARKS = re.compile(r"[.,] (?<=[^\w\s]..|_..)")
 HIGH = re.compile("[\u0250-\U0010ffff]")
 
 
@@ -47,36 +48,35 @@ class WordEncoder:
         return found
 
     def learn(self, pieces: set[str], known: dict[str, bytes]) -> None:
-        """Add the ids of new pieces; most are a word with or without a stop behind it."""
-        words, other, joined = set(), set(), []
-        for piece in pieces:
-            word = piece.rstrip(".,;:!?")
-            if word.isalpha() and word.islower() and not HIGH.search(word):
-                words.add(word)
-                if word != piece:
-                    joined.append((piece, word, piece[len(word):]))
-            else:
-                other.add(piece)
-        other.update(tail for _, _, tail in joined)
-        words, other = list(words.difference(known)), list(other.difference(known))
+        """Add the ids of new pieces; most are words of lower-case letters."""
+        words = [x for x in pieces if x.isalpha() and x.islower() and (x.isascii() or not HIGH.search(x))]
+        other = list(pieces.difference(words))
         known.update(zip(words, self._letters_only(words), strict=True))
         for piece, line in zip(other, self.whole.encode_batch_fast(other, add_special_tokens=False), strict=True):
             known[piece] = np.array(line.ids, "<u4").tobytes()
-        for piece, word, tail in joined:
-            known[piece] = known[word] + known[tail]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        split = [pieces_of(x) for x in texts]
+        found = [list(map(self.known.get, pieces)) for pieces in split]
+        new = {piece for pieces, ids in zip(split, found, strict=True) if None in ids
+               for piece, x in zip(pieces, ids, strict=True) if x is None}
+        learnt = self.known if len(self.known) + len(new) <= REMEMBERED else {"": b""}
+        self.learn(new, learnt)
+        for pieces, ids in zip(split, found, strict=True):
+            if None in ids:
+                ids[:] = [learnt[piece] if x is None else x for piece, x in zip(pieces, ids, strict=True)]
+        return [b"".join(ids) for ids in found]
+
+
+def pieces_of(text: str) -> list[str]:
+    """The text cut where its tokens are cut in any case; lower case if that can't change the tokens."""
+    if "<|" not in text and (text.isascii() or not HIGH.search(text)):
         # up to U+024F a text's lower case is that of its characters, and normalising changes nothing
-        lowered = [x.lower() if "<|" not in x and (x.isascii() or not HIGH.search(x)) else x for x in texts]
-        split = [text.replace("\n", " ").split(" ") for text in lowered]
-        known, new = self.known, set()
-        for pieces in split:
-            new.update(pieces)
-        new.difference_update(known)
-        if len(known) + len(new) > REMEMBERED:
-            known = {piece: known[piece] for piece in set().union(*split) if piece in known}
-        self.learn(new, known)
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split]
+        text = text.lower()
+    text = text.replace("\n", " ")
+    if not MARKS.search(text):  # a stop behind a letter or digit is a token of its own
+        text = text.replace(". ", " . ").replace(", ", " , ")
+    return text.split(" ")
 
 
 @lru_cache(maxsize=2)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statloom.llm import ngram_join, packing, token_files
+from statloom.llm import ngram_join, packing, pieces, quality, token_files
 from statloom.session import scratch_dir
 from statloom.sources.tables import read_table
 
@@ -31,3 +31,16 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingle sets are at least 90 % alike."""
     return ngram_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with what was measured."""
+    return quality.judged(read_table(spark, data_dir, "documents"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the corpus to pieces, decode it again, and return digests of ids and texts."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode_documents(pieces.encode_documents(read_table(spark, data_dir, "documents"), model), model)
+    return decoded.selectExpr("doc_id", "cast(size(ids) as long) n_tokens",
+                              "sha2(array_join(cast(ids as array<string>), ' '), 256) ids_sha256", "sha2(text, 256) decoded_sha256")

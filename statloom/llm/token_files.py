@@ -29,22 +29,23 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     with rows.  Other columns are not written.
     """
 
-    def encoded(frames: Iterator) -> Iterator:
-        import pandas as pd
+    def encoded(batches: Iterator) -> Iterator:
+        import pyarrow as pa
 
         encode, part, first = encoder(tokenizer).encode, TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
-        for whole in frames:
+        for whole in batches:
             for at in range(0, len(whole), CHUNK):
-                frame = whole[at:at + CHUNK]
-                ids = [np.frombuffer(x + end, "<i4") for x in encode([x or "" for x in frame["text"]])]
-                lengths = np.array([len(x) for x in ids], np.int64)
-                yield pd.DataFrame({"part": np.int32(part), "doc_id": frame["doc_id"].array, "n_tokens": lengths,
-                                    "first": first + np.cumsum(lengths) - lengths, "ids": ids})
-                first += int(lengths.sum())
+                batch = whole.slice(at, CHUNK)
+                ids = [x + end for x in encode([x or "" for x in batch.column("text").to_pylist()])]
+                ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
+                yield pa.RecordBatch.from_pydict({
+                    "part": np.full(len(ids), part, np.int32), "doc_id": batch.column("doc_id"), "first": first + ends[:-1],
+                    "n_tokens": np.diff(ends), "ids": pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), "<i4"))})
+                first += int(ends[-1])
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInPandas(encoded, SCHEMA).write.option("orc.bloom.filter.columns", "doc_id").option(
+    ordered.mapInArrow(encoded, SCHEMA).write.option("orc.bloom.filter.columns", "doc_id").option(
         "orc.create.index", "true").option("orc.row.index.stride", "10000").option(
         "orc.stripe.size", str(STRIPE_BYTES)).option("compression", "zstd").orc(path)
 
@@ -58,18 +59,22 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # one row per file: small however large the corpus is
     totals = rows.groupBy("part").agg(F.max(F.col("first") + F.col("n_tokens")).alias("total"))
     before = totals.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
-    return rows.join(before, "part").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids")
+    return rows.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids")
 
 
 def with_checksum(tokens: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32): the ids as one unsigned checksum per document."""
 
-    def checked(frames: Iterator) -> Iterator:
+    def checked(batches: Iterator) -> Iterator:
         from zlib import crc32
 
-        for frame in frames:
-            frame["ids_crc32"] = [crc32(np.ascontiguousarray(x, "<i4")) for x in frame.pop("ids")]
-            yield frame
+        import pyarrow as pa
 
-    return tokens.select("doc_id", "start", "n_tokens", "ids").mapInPandas(
+        for batch in batches:
+            ids = batch.column("ids")
+            data, at = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+            sums = pa.array([crc32(data[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sums], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return tokens.select("doc_id", "start", "n_tokens", "ids").mapInArrow(
         checked, "doc_id long, start long, n_tokens long, ids_crc32 long")
