@@ -133,3 +133,12 @@ def similar_documents(docs: DataFrame, words: int = 3, threshold: Fraction = Fra
         "n_shingles", "set_hash", F.coalesce("component", "node").alias("component_id"))
     return described.join(classes, ["n_shingles", "set_hash"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with the smallest doc_id of their group of similar documents, with all columns.
+
+    Rows that repeat a kept doc_id, and rows without one, are kept.
+    """
+    firsts = similar_documents(docs, words=5, threshold=Fraction(8, 10)).where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
+    return docs.join(firsts, docs["doc_id"] == F.col("_first"), "left_semi").union(docs.where("doc_id is null"))
