@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from statloom.session import cut_lineage
 
 
+PAIRS = 50_000  # pairs compared at a time
+
+
 def roots(count: int, left: np.ndarray, right: np.ndarray, labels: np.ndarray | None = None) -> np.ndarray:
     """For nodes 0..count-1 the smallest node that the pairs (left, right) connect each to."""
     labels = np.arange(count) if labels is None else labels
@@ -77,12 +80,19 @@ def tile_edges(tiles: DataFrame, prepare: Callable, same: Callable, chunk: int)
             tile, (node, ids) = frame["tile"].to_numpy(), pd.factorize(frame["node"], sort=True)
             ends = np.flatnonzero(np.append(tile[1:] != tile[:-1], True))
             last = np.repeat(ends, np.diff(ends, prepend=-1))
-            row, ready, labels, step = np.arange(len(frame)), prepare(frame), np.arange(len(ids)), 1
-            while len(row := row[row + step <= last[row]]):
-                i = row[labels[node[row]] != labels[node[row + step]]]
-                i = i[same(ready, i, i + step)] if len(i) else i
-                labels = roots(len(ids), node[i], node[i + step], labels)
+            row, ready, labels, step, held = np.arange(len(frame)), prepare(frame), np.arange(len(ids)), 0, []
+            while len(row):
                 step += 1
+                row = row[row + step <= last[row]]
+                i = row[labels[node[row]] != labels[node[row + step]]]
+                held.append((i, i + step))
+                # neighbours first; the more rows have been compared, the more pairs are taken at once
+                if not len(row) or sum(len(i) for i, _ in held) >= PAIRS or step < 4:
+                    i, j = map(np.concatenate, zip(*held, strict=True))
+                    apart = labels[node[i]] != labels[node[j]]
+                    i, j, held = i[apart], j[apart], []
+                    linked = same(ready, i, j) if len(i) else apart[:0]
+                    labels = roots(len(ids), node[i[linked]], node[j[linked]], labels)
             linked = np.flatnonzero(labels != np.arange(len(ids)))
             return pd.DataFrame({"a": np.asarray(ids)[linked], "b": np.asarray(ids)[labels[linked]]})
 
