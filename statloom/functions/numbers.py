@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The same, with an optional exponent.
-DECIMAL_WITH_EXPONENT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_WITH_EXPONENT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def plain_number(c: Column) -> Column:
@@ -25,16 +25,17 @@ def loose_number(c: Column) -> Column:
 def decimal_text(c: Column) -> Column:
     """Shortest decimal text with at least one fraction digit: 101.0, 0.5, 12345678.0.
 
-    Spark prints doubles outside [1e-3, 1e7) in scientific notation; those go through a
-    decimal with trailing zeros removed instead.
+    Spark prints doubles outside [1e-3, 1e7) in scientific notation, which is written out here digit
+    by digit, so that no magnitude loses any.
     """
-    a = F.abs(c)
-    direct = c.cast("string")
-    via_dec = F.regexp_replace(c.cast("decimal(38,12)").cast("string"), r"0+$", "")
-    via_dec = F.when(via_dec.endswith("."), F.concat(via_dec, F.lit("0"))).otherwise(via_dec)
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        (a == 0) | ((a >= 1e-3) & (a < 1e7)), direct
-    ).otherwise(via_dec)
+    text = c.cast("string")
+    power = F.regexp_extract(text, "E(-?[0-9]+)", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(text, "E.*|[-.]", ""), "(?<=.)0+$", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole, rest = F.rpad(digits, power + 1, "0"), F.substr(digits, power + 2)
+    large = F.concat(F.substr(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
 
 
 def integral_text(c: Column) -> Column:

@@ -73,14 +73,3 @@ def classify(c: Column, rules: list[tuple[str, str]], default: str | None = None
     for pattern, label in reversed(rules):
         out = F.when(c.rlike(f"(?i){pattern}"), F.lit(label)).otherwise(out)
     return out
-
-
-def canonical_type(c: Column) -> Column:
-    """Property type labels repaired idempotently: ``Detach``/``Detacheded`` to ``Detached``,
-    ``terraced`` to ``terrace``, ``Low cost`` to ``Low-cost``; spaces around '-' and '/' closed."""
-    s = squish(c)
-    s = F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 30)))
-    s = F.regexp_replace(s, r"\s*([-/])\s*", "$1")
-    s = F.regexp_replace(s, r"\b([dD])etach(?:ed)*\b", "$1etached")
-    s = F.regexp_replace(s, r"\bterraced\b", "terrace")
-    return F.replace(s, F.lit("Low cost"), F.lit("Low-cost"))

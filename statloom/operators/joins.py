@@ -1,4 +1,4 @@
-"""Join helpers: null-safe equi-joins and size-checked broadcasts."""
+"""Join helpers: null-safe equi-joins, checked one-to-one joins and chained topic joins."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension table is broadcast only below this many rows; larger ones take a shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` in which NULL matches NULL (pandas' merge semantics).
@@ -30,31 +27,13 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave the choice to AQE.
-
-    Use for lookup tables whose size is not fixed by the calendar or a literal list.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def join_one_to_one(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join that fails when either side repeats a key."""
     from statloom.operators.gates import duplicate_keys, raise_if_any
 
     raise_if_any(duplicate_keys(left, keys), f"duplicate keys {keys} on the left side")
     raise_if_any(duplicate_keys(right, keys), f"duplicate keys {keys} on the right side")
-    return left.join(right, keys, how)
-
-
-def spread(df: DataFrame, source: DataFrame) -> DataFrame:
-    """Spread ``df`` round-robin over the default parallelism when ``source`` (a plain scan)
-    yields fewer input partitions, as one unsplittable file does; per-row work after it then
-    runs on every core.  Inputs already split wider are returned unchanged (no shuffle)."""
-    parallelism = source.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
+    return null_safe_join(left, right, keys, how)
 
 
 def merge_topics(frames: list[DataFrame | None], keys: list[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from statloom.operators import diffs
 from statloom.operators.gates import duplicate_keys
 from statloom.operators.merges import live_date_is_iso, new_period_rows
 from statloom.session import scratch_dir
-from statloom.sinks.replace import shrink_check, staged_replace
+from statloom.sinks.replace import append_rows, read_published, replace_groups, replace_table, shrink_check
 from statloom.sinks.snapshots import read_snapshot, write_snapshot
 from statloom.sources.delimited import read_text_table, write_text_table
 from statloom.sources.tables import read_table
@@ -97,62 +97,50 @@ def append_new_periods(live: DataFrame, new: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------- live-table sink
 
-def append_to_live(spark: SparkSession, live_path: str, new: DataFrame, staging_root: str | None) -> int | None:
-    """Append only unseen months of ``new`` to the Parquet live table at ``live_path``.
+def append_to_live(spark: SparkSession, live_path: str, new: DataFrame) -> int:
+    """Append only unseen months of ``new`` to the live table; returns the number of rows.
 
-    The append commits as one job, so a month is either fully loaded or not at all, and a
-    second call with the same input appends nothing.  With a ``staging_root`` the delta is
-    materialised first and the number of rows appended is returned; without one it is
-    appended directly (the live files are listed before the write starts) and None is returned.
+    Months load whole or not at all, and a second call with the same input appends nothing.
     """
-    live = spark.read.schema(LIVE_SCHEMA).parquet(live_path)
-    if staging_root is None:
-        delta_rows(live, new).write.mode("append").parquet(live_path)
-        return None
-    stage = f"{staging_root}/delta-{dt.datetime.now().strftime('%H%M%S%f')}"
-    delta_rows(live, new).write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(LIVE_SCHEMA).parquet(stage)
-    n = staged.count()
-    if n:
-        staged.write.mode("append").parquet(live_path)
-    return n
+    return append_rows(delta_rows(read_published(spark, live_path, LIVE_SCHEMA), new), live_path)
 
 
 def refresh_dataset(spark: SparkSession, data_dir: str, dataset: str,
-                    run_date: dt.date | None = None) -> DataFrame:
+                    run_date: dt.date | None = None, target: str | None = None) -> DataFrame:
     """Refresh one price dataset: dated snapshot of the projected feed, then append unseen months.
 
-    The live table is seeded from ``price_history``; the result is the live table read back.
+    An absent live table is seeded from ``price_history``; the result is the live table read back.
     """
     run_date = run_date or dt.date.today()
     root = scratch_dir(spark, f"refresh-{dataset}")
     feed = read_table(spark, data_dir, "price_feed")
     new = feed_rows(feed, dataset)
     write_snapshot(new, f"{root}/snapshots", run_date, "parquet")
-    live_path = f"{root}/live"
-    live_rows(read_table(spark, data_dir, "price_history"), dataset).write.parquet(live_path)
-    append_to_live(spark, live_path, new, f"{root}/staging")
-    return spark.read.schema(LIVE_SCHEMA).parquet(live_path)
+    live_path = target or f"{root}/live"
+    if read_published(spark, live_path) is None:
+        replace_table(live_rows(read_table(spark, data_dir, "price_history"), dataset), live_path)
+    append_to_live(spark, live_path, new)
+    return read_published(spark, live_path, LIVE_SCHEMA)
 
 
-def cpi_state_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpi_state_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append unseen months of the state CPI feed to its live history."""
-    return refresh_dataset(spark, data_dir, "cpi_state")
+    return refresh_dataset(spark, data_dir, "cpi_state", target=target)
 
 
-def cpi_national_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpi_national_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append unseen months of the headline CPI (absolute series, from 2010) to its live history."""
-    return refresh_dataset(spark, data_dir, "cpi_headline")
+    return refresh_dataset(spark, data_dir, "cpi_headline", target=target)
 
 
-def cpi_core_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpi_core_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append unseen months of the core CPI (from 2018) to its live history."""
-    return refresh_dataset(spark, data_dir, "cpi_core")
+    return refresh_dataset(spark, data_dir, "cpi_core", target=target)
 
 
-def ppi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def ppi_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append unseen months of the producer price index (absolute series) to its live history."""
-    return refresh_dataset(spark, data_dir, "ppi")
+    return refresh_dataset(spark, data_dir, "ppi", target=target)
 
 
 def refresh_sql(dataset: str) -> str:
@@ -242,8 +230,7 @@ SELECT f.*, k.n FROM price_feed f JOIN (
 def guarded_replace_check(spark: SparkSession, data_dir: str, max_shrink: float = 0.1) -> DataFrame:
     """Shrink guard per dataset before replacing each live price table with its new feed.
 
-    The live tables form one table partitioned by dataset.  The new rows are staged, then only
-    the partitions of accepted datasets are swapped in; refused datasets keep their old rows.
+    The live tables form one table.  Accepted datasets take their new rows; refused ones keep their old.
     Returns the decision per dataset.
     """
     history = read_table(spark, data_dir, "price_history")
@@ -251,7 +238,7 @@ def guarded_replace_check(spark: SparkSession, data_dir: str, max_shrink: float
     check = shrink_check(history, feed, ["dataset"], max_shrink).persist()
     root = scratch_dir(spark, "guarded-replace")
     target = f"{root}/live"
-    history.select("dataset", *LIVE_COLUMNS).write.partitionBy("dataset").parquet(target)
+    replace_table(history.select("dataset", *LIVE_COLUMNS), target)
     new_live = feed.select(
         "dataset",
         F.lit(None).cast("bigint").alias("line"),
@@ -260,7 +247,7 @@ def guarded_replace_check(spark: SparkSession, data_dir: str, max_shrink: float
         decimal_text(F.col("index")).alias("index"),
         decimal_text(F.col("index_sa")).alias("index_sa"),
     )
-    staged_replace(spark, new_live, target, f"{root}/staging", ["dataset"], accept=check)
+    replace_groups(new_live, target, ["dataset"], accept=check)
     return check.select("dataset", "old_rows", "new_rows", "accepted")
 
 

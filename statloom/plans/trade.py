@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from statloom.functions.numbers import DECIMAL_WITH_EXPONENT, PLAIN_DECIMAL, plain_number
 from statloom.functions.text import clean_name, letters_upper, pad_code, recode, strip
 from statloom.operators.gates import GateError, missing_periods
-from statloom.operators.joins import sized_broadcast, spread
-from statloom.session import cut_lineage, scratch_dir
+from statloom.session import scratch_dir, stored
+from statloom.sinks.replace import append_periods
 from statloom.sinks.snapshots import write_snapshot
 from statloom.sources.files import TRADE_EXTENSIONS, inbox_files
 from statloom.sources.grids import cell, first_index, kept_rows
@@ -102,8 +102,7 @@ def file_layouts(grid: DataFrame) -> DataFrame:
     """Per kept file: header row, the state, chapter and partner positions, its value columns, and
     the file's rank in name order.
 
-    The table has one row per file and is stored once (lineage cut): it is joined to every data row and counted
-    before it may be broadcast.  The rank turns "later file, then later row" into one ``long``
+    The table has one row per file and is stored once: it is joined to every data row.  The rank turns "later file, then later row" into one ``long``
     (``file_rank << 32 | row``), so keep-last aggregations stay in hash aggregation; the window
     that assigns it runs over file names only.
     """
@@ -122,22 +121,21 @@ def file_layouts(grid: DataFrame) -> DataFrame:
     values = value_columns(headers).groupBy("file").agg(
         F.collect_list(F.struct("position", "month", "type_of_trade")).alias("values")
     )
-    ranked = roles.join(values, "file").withColumn("file_rank", F.row_number().over(Window.orderBy("file")))
-    return cut_lineage(ranked)
+    names = roles.select("file").withColumn("file_rank", F.row_number().over(Window.orderBy("file")))
+    return stored(roles.join(values, "file").join(names, "file"), "trade-layouts")
 
 
 # ---------------------------------------------------------------------------- reshape
 
-def melted_rows(grid: DataFrame) -> DataFrame:
+def melted_rows(grid: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Every data row below each file's header, one row per value column, with file and row.
 
     Non-state rows (blank state, ``PEN M'SIA``, ``Grand Total`` with state 0, footers) are dropped.
     The per-file layout table has one row per file; AQE broadcasts it when its measured size
     is small and shuffles both sides by file otherwise.
     """
-    layouts = file_layouts(grid)
-    body = first_sheet(grid).join(sized_broadcast(layouts), "file").filter(F.col("row") > F.col("header_row"))
-    body = spread(body, grid)
+    layouts = file_layouts(grid) if layouts is None else layouts
+    body = first_sheet(grid).join(layouts, "file").filter(F.col("row") > F.col("header_row"))
     state = cell(F.col("state_pos"))
     body = body.filter(~letters_upper(state).isin(*NON_STATE_ROWS))
     country = cell(F.col("country_pos"))
@@ -177,7 +175,8 @@ def reshaped(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape(read_table(spark, data_dir, "trade_grid"))
 
 
-def trade_by_commodity_append(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+def trade_by_commodity_append(spark: SparkSession, data_dir: str, run_date: dt.date | None = None,
+                              target: str | None = None) -> DataFrame:
     """Reshape the extracts, write dated CSV and Parquet snapshots, append unseen months to the live table.
 
     Returns the reshaped rows (read back from the Parquet snapshot, so they are computed once).
@@ -188,38 +187,10 @@ def trade_by_commodity_append(spark: SparkSession, data_dir: str, run_date: dt.d
     snap = write_snapshot(out, f"{root}/parquet", run_date, "parquet")
     result = spark.read.parquet(snap)
     write_snapshot(result, f"{root}/csv", run_date, "csv", csv_date_format="yyyy/MM/dd")
-    append_months(spark, result, f"{root}/live", staged=False)
+    append_periods(result, target or f"{root}/live", "month")
     return result
 
 
-def append_months(spark: SparkSession, rows: DataFrame, live_path: str, staged: bool = True) -> int | None:
-    """Append rows of months absent from the live Parquet table (created when absent).
-
-    The write commits as one job, so a month is loaded whole or not at all, and a replay finds
-    its months loaded and appends nothing.  ``staged`` first materialises the delta to report
-    how many rows were appended; otherwise the delta is appended directly (the live table's
-    files are listed before the write starts) and None is returned.
-    """
-    from pyspark.errors import AnalysisException
-
-    try:
-        live = spark.read.parquet(live_path)
-        months = F.broadcast(live.select("month").distinct())
-        delta = rows.join(months, "month", "left_anti").select(*rows.columns)
-    except AnalysisException:
-        delta = rows
-    if not staged:
-        delta.write.mode("append").parquet(live_path)
-        return None
-    stage = f"{live_path}_staging/{dt.datetime.now().strftime('%H%M%S%f')}"
-    delta.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    n = staged.count()
-    if n:
-        staged.write.mode("append").parquet(live_path)
-    return n
-
-
 # ---------------------------------------------------------------------------- reports
 
 def monthly_totals(rows: DataFrame) -> DataFrame:
@@ -279,7 +250,7 @@ def trade_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An empty input fails the gate.
     """
-    rows = reshaped(spark, data_dir)
+    rows = stored(reshaped(spark, data_dir).select("state", "month").distinct(), "state-months")
     if rows.isEmpty():
         raise GateError("no commodity-trade rows: cannot check month coverage")
     return month_gaps(rows)
@@ -291,14 +262,15 @@ def revision_report(grid: DataFrame) -> DataFrame:
     Files are compared by their rank in name order, so both aggregations are hash aggregations;
     the file names are joined back from the per-file table.
     """
-    rows = melted_rows(grid)
+    layouts = file_layouts(grid)
+    rows = melted_rows(grid, layouts)
     per_file = rows.groupBy("_rank", *KEY).agg(F.max_by("trade_values", "row").alias("v"))
     g = per_file.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_files"),
         F.min("_rank").alias("_first"), F.max("_rank").alias("_last"),
         F.min_by("v", "_rank").alias("first_value"), F.max_by("v", "_rank").alias("last_value"),
     ).filter((F.col("n_files") >= 2) & ~F.col("first_value").eqNullSafe(F.col("last_value")))
-    names = sized_broadcast(file_layouts(grid).select(F.col("file_rank").alias("_r"), "file"))
+    names = layouts.select(F.col("file_rank").alias("_r"), "file")
     first = names.select(F.col("_r").alias("_first"), F.col("file").alias("first_file"))
     last = names.select(F.col("_r").alias("_last"), F.col("file").alias("last_file"))
     return g.join(first, "_first").join(last, "_last").select(
@@ -359,7 +331,7 @@ def trade_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFram
 def text_in_numbers(grid: DataFrame, n: int = 5) -> DataFrame:
     """Per file, the first ``n`` distinct non-numeric texts (code-point order) in value cells of kept rows."""
     layouts = file_layouts(grid)
-    body = first_sheet(grid).join(sized_broadcast(layouts), "file").filter(F.col("row") > F.col("header_row"))
+    body = first_sheet(grid).join(layouts, "file").filter(F.col("row") > F.col("header_row"))
     body = body.filter(~letters_upper(cell(F.col("state_pos"))).isin(*NON_STATE_ROWS))
     texts = body.select("file", F.explode(F.transform("values", lambda v: cell(v["position"]))).alias("raw"))
     t = F.regexp_replace(strip(F.col("raw")), r"^'+", "")

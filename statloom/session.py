@@ -45,3 +45,14 @@ def cut_lineage(df):
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def stored(df, purpose: str):
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Later steps read only the columns they need, and the planner knows the size of the table, so it
+    broadcasts it only when it is small.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,16 +1,67 @@
-"""Full replaces of published tables: staged writes, shrink guards and key upserts."""
+"""Published tables: full replaces, shrink guards, key upserts and appends that survive a failed write.
+
+A published table is a folder with data folders, which are written once, and commits, each a small
+file that lists the data folders making up the table.  Readers follow the newest commit.  A write that
+dies leaves the table as it was, and what it wrote is never read.
+"""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statloom.operators.merges import upsert_by_key
 
 
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop file system and path object of ``path``."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
+def _commits(spark: SparkSession, target: str) -> list[str]:
+    fs, where = _folder(spark, f"{target}/_commits")
+    return sorted(s.getPath().getName() for s in fs.listStatus(where)) if fs.exists(where) else []
+
+
+def _data_folders(spark: SparkSession, target: str) -> list[str]:
+    """Data folders of the table; a plain Parquet folder is its own, and an absent table has none."""
+    commits = _commits(spark, target)
+    if commits:
+        names = spark.read.text(f"{target}/_commits/{commits[-1]}").collect()
+        return [target if r.value == "." else f"{target}/{r.value}" for r in names]
+    fs, where = _folder(spark, target)
+    return [target] if fs.exists(where) and any(not s.getPath().getName().startswith("_") for s in fs.listStatus(where)) else []
+
+
+def read_published(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame | None:
+    """The table as of its newest commit, or None if it doesn't exist; any other trouble is an error."""
+    folders = _data_folders(spark, target)
+    if not folders:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*folders)
+
+
+def _written(df: DataFrame, target: str) -> str:
+    folder = f"{target}/_data/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return folder
+
+
+def _commit(spark: SparkSession, target: str, folders: list[str]) -> None:
+    """Make ``folders`` the table.  Fails if another writer took the same number first."""
+    number = int(_commits(spark, target)[-1]) + 1 if _commits(spark, target) else 1
+    fs, where = _folder(spark, f"{target}/_commits/{number:012d}")
+    lines = "\n".join("." if f == target else f.removeprefix(f"{target}/") for f in folders)
+    out = fs.create(where, False)
+    out.write(bytearray(lines.encode()))
+    out.close()
+
+
 def shrink_check(old: DataFrame, new: DataFrame, by: list[str], max_shrink: float = 0.1) -> DataFrame:
     """One row per group present on either side: old_rows, new_rows and whether a replace is accepted.
 
@@ -26,62 +77,55 @@ def shrink_check(old: DataFrame, new: DataFrame, by: list[str], max_shrink: floa
     ).withColumn("accepted", F.col("new_rows") >= F.col("old_rows") * F.lit(1.0 - max_shrink))
 
 
-def replace_table(df: DataFrame, target: str) -> None:
-    """Replace a published Parquet table, even with an empty result."""
-    df.write.mode("overwrite").parquet(target)
+def replace_table(df: DataFrame, target: str) -> DataFrame:
+    """Replace a published table, even with an empty result; returns it read back."""
+    spark = df.sparkSession
+    _commit(spark, target, [_written(df, target)])
+    return read_published(spark, target, df.schema)
 
 
-def staged_replace(spark: SparkSession, df: DataFrame, target: str, staging_root: str,
-                   partition_by: list[str] | None = None, accept: DataFrame | None = None) -> str:
-    """Write ``df`` to a staging folder first, then swap it into ``target``.
+def replace_groups(df: DataFrame, target: str, by: list[str], accept: DataFrame) -> DataFrame:
+    """Replace the accepted groups of a published table with their rows in ``df``; other groups keep theirs."""
+    accepted = accept.filter("accepted").select(*by)
+    current = read_published(df.sparkSession, target)
+    kept = df.join(accepted, by, "left_semi")
+    return replace_table(kept if current is None else kept.unionByName(current.join(accepted, by, "left_anti")), target)
 
-    With ``partition_by`` only the partitions of accepted groups are replaced (dynamic partition
-    overwrite); refused groups keep their old data.  The staged copy means a failure while
-    computing ``df`` never touches the target.  Returns the staging folder.
-    """
-    stage = f"{staging_root}/{uuid.uuid4().hex}"
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(stage)
-    staged = spark.read.parquet(stage)
-    if accept is not None:
-        staged = staged.join(F.broadcast(accept.filter("accepted").select(*partition_by)), partition_by, "left_semi")
-    w = staged.write.mode("overwrite")
-    if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    w.parquet(target)
-    return stage
-
-
-def guarded_replace(spark: SparkSession, df: DataFrame, target: str, staging_root: str,
-                    max_shrink: float = 0.1) -> bool:
+
+def guarded_replace(spark: SparkSession, df: DataFrame, target: str, max_shrink: float = 0.1) -> bool:
     """Replace ``target`` with ``df`` unless it would lose more than ``max_shrink`` of its rows."""
-    try:
-        old_rows = spark.read.parquet(target).count()
-    except AnalysisException:
-        old_rows = 0  # an absent target is created
-    stage = f"{staging_root}/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    if staged.count() < old_rows * (1.0 - max_shrink):
+    old = read_published(spark, target)
+    folder = _written(df, target)
+    if old is not None and spark.read.parquet(folder).count() < old.count() * (1.0 - max_shrink):
         return False
-    staged.write.mode("overwrite").parquet(target)
+    _commit(spark, target, [folder])
     return True
 
 
-def upsert_table(spark: SparkSession, new: DataFrame, target: str, staging_root: str, keys: list[str]) -> DataFrame:
-    """Upsert ``new`` into a Parquet table keyed on ``keys`` (as text); creates an absent target.
+def upsert_table(spark: SparkSession, new: DataFrame, target: str, keys: list[str]) -> DataFrame:
+    """Upsert ``new`` into a published table keyed on ``keys`` (as text); creates an absent one."""
+    current = read_published(spark, target)
+    return replace_table(new if current is None else upsert_by_key(current, new, keys), target)
+
+
+def append_rows(df: DataFrame, target: str) -> int:
+    """Append ``df`` to a published table, all of it or nothing; returns the number of rows."""
+    spark = df.sparkSession
+    before = _data_folders(spark, target)
+    folder = _written(df, target)
+    rows = spark.read.schema(df.schema).parquet(folder).count()
+    if rows or not before:
+        _commit(spark, target, [*before, folder])
+    return rows
+
+
+def append_periods(rows: DataFrame, target: str, period: str) -> int:
+    """Append the rows whose ``period`` the published table lacks; returns their number.
 
-    The merged table is staged before it replaces the target, because the target is also an
-    input of the merge.
+    Periods load whole or not at all, so a run after a failure loads what is missing and a repeated
+    run appends nothing.
     """
-    try:
-        current = spark.read.parquet(target)
-    except AnalysisException:
-        current = spark.createDataFrame([], new.schema)  # an absent target is created
-    merged = upsert_by_key(current, new, keys)
-    stage = f"{staging_root}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    live = read_published(rows.sparkSession, target)
+    if live is not None:
+        rows = rows.join(live.select(period).distinct(), period, "left_anti").select(*rows.columns)
+    return append_rows(rows, target)

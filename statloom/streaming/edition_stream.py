@@ -1,8 +1,8 @@
 """Per-capita GDP editions applied as they arrive; a late older edition never overwrites a newer one.
 
-The store keeps each row with its edition's recency and file name.  Every batch writes a new
-version folder ``epoch=N`` holding the merge of the previous version and the batch, so a
-replayed batch rewrites the same version with the same rows.
+The store keeps each row with its edition's recency and file name.  Every batch
+publishes the merge of the store and the batch.  Merging a batch again changes nothing, so replays
+and new checkpoints are safe.
 """
 
 from __future__ import annotations
@@ -12,30 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statloom.plans.per_capita import DEFAULT_AS_OF, extract, unreadable, with_recency
-from statloom.streaming.runner import start_file_stream
+from statloom.sinks.replace import read_published, replace_table
 from statloom.sources.grids import GRID_SCHEMA
+from statloom.streaming.runner import start_file_stream
 
 STORE_COLUMNS = ["State", "Year", "gdp_per_capita_rm", "gdp_per_capita_malaysia", "data_status", "recency", "file"]
 
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("epoch="))
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame | None:
-    """The latest version of the store, or None before the first batch."""
-    versions = _versions(spark, store)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{store}/epoch={versions[-1]}")
-
-
 def merge_editions(current: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Per State and Year keep the row of the greatest (recency, file)."""
     both = rows if current is None else current.unionByName(rows)
@@ -50,9 +33,7 @@ def start_edition_upsert(spark: SparkSession, inbox: str, store: str, checkpoint
         batch = batch.persist()
         extracted = extract(batch)
         rows = with_recency(extracted).select(*STORE_COLUMNS)
-        prior = [v for v in _versions(spark, store) if v < epoch_id]
-        current = spark.read.parquet(f"{store}/epoch={prior[-1]}") if prior else None
-        merge_editions(current, rows).write.mode("overwrite").parquet(f"{store}/epoch={epoch_id}")
+        replace_table(merge_editions(read_published(spark, store), rows), store)
         unreadable(batch, extracted).write.mode("overwrite").parquet(f"{unreadable_log}/epoch={epoch_id}")
         batch.unpersist()
 
@@ -62,7 +43,7 @@ def start_edition_upsert(spark: SparkSession, inbox: str, store: str, checkpoint
 
 def published(spark: SparkSession, store: str, as_of: int = DEFAULT_AS_OF) -> DataFrame:
     """The store as the published per-capita table."""
-    df = read_store(spark, store)
+    df = read_published(spark, store)
     if df is None:
         raise RuntimeError("no edition has been applied yet")
     return df.select(*STORE_COLUMNS[:5], F.lit(as_of).cast("int").alias("updated_as_of"))

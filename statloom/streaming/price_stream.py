@@ -16,7 +16,7 @@ def start_price_append(spark: SparkSession, inbox: str, live_path: str, checkpoi
     A month must arrive whole within one batch (one inbox file per month does that).
     """
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
-        append_to_live(spark, live_path, feed_rows(batch, dataset), None)
+        append_to_live(spark, live_path, feed_rows(batch, dataset))
 
     return start_file_stream(spark, inbox, FEED_SCHEMA, checkpoint, apply_batch, files_per_batch,
                              name=f"price_append_{dataset}")

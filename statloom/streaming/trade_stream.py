@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pyspark.sql import functions as F
 
-from statloom.plans.trade import KEY, append_months, last_file_wins, melted_rows
+from statloom.plans.trade import KEY, last_file_wins, melted_rows
+from statloom.sinks.replace import append_periods
 from statloom.sources.grids import GRID_SCHEMA
 from statloom.streaming.runner import start_file_stream
 
@@ -34,7 +35,7 @@ def start_trade_append(spark: SparkSession, inbox: str, live_path: str, checkpoi
     """
     def apply_batch(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
-        append_months(spark, first_file_per_month(batch), live_path, staged=False)
+        append_periods(first_file_per_month(batch), live_path, "month")
         batch.unpersist()
 
     return start_file_stream(spark, inbox, GRID_SCHEMA, checkpoint, apply_batch, files_per_batch,

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from statloom.functions import dates, numbers, text
 from statloom.plans import property_sales, trade
-from statloom.sinks.replace import guarded_replace
 
 
 def _col(spark, values, dtype="string"):
@@ -35,15 +34,17 @@ def test_day_first_or_iso(spark):
 
 
 def test_decimal_text(spark):
-    got = [r[0] for r in _col(spark, [101.0, 0.5, 12345678.0, 1e-4, None, -2.25, 0.0], "double").select(
+    got = [r[0] for r in _col(spark, [101.0, 0.5, 12345678.0, 1e-4, None, -2.25, 0.0,
+                                   0.000123456789012345, -1.5e20, 123456789.25], "double").select(
         numbers.decimal_text(F.col("v"))).collect()]
-    assert got == ["101.0", "0.5", "12345678.0", "0.0001", None, "-2.25", "0.0"]
+    assert got == ["101.0", "0.5", "12345678.0", "0.0001", None, "-2.25", "0.0",
+                   "0.000123456789012345", "-150000000000000000000.0", "123456789.25"]
 
 
 def test_plain_number(spark):
-    got = [r[0] for r in _col(spark, ["1", "-2.5", "+.5", "1,234", "-", "", None, "1e3", " 7"]).select(
+    got = [r[0] for r in _col(spark, ["1", "-2.5", "+.5", "1,234", "-", "", None, "1e3", " 7", "5\n"]).select(
         numbers.plain_number(F.col("v"))).collect()]
-    assert got == [1.0, -2.5, 0.5, None, None, None, None, None, None]
+    assert got == [1.0, -2.5, 0.5, None, None, None, None, None, None, None]
 
 
 def test_title_case_keeps_letters_after_punctuation(spark):
@@ -71,13 +72,3 @@ def test_sheet_safe_text(spark):
     assert trade.sheet_safe(g).first().cells == ["'=HYPERLINK(1)", "-2.0", "'@x", "'+", "", "ok"]
     typed = spark.createDataFrame([("=SUM(A1)", -2.0, dt.date(2024, 7, 1))], "t string, n double, d date")
     assert tuple(property_sales.sheet_text(typed).first()) == ("'=SUM(A1)", "-2", "2024-07-01")
-
-
-def test_guarded_replace(spark, tmp_path):
-    target, stage = str(tmp_path / "t"), str(tmp_path / "s")
-    spark.range(100).write.parquet(target)
-    assert guarded_replace(spark, spark.range(50), target, stage, 0.1) is False
-    assert spark.read.parquet(target).count() == 100
-    assert guarded_replace(spark, spark.range(95), target, stage, 0.1) is True
-    assert spark.read.parquet(target).count() == 95
-    assert guarded_replace(spark, spark.range(3), str(tmp_path / "new"), stage, 0.1) is True

@@ -79,14 +79,11 @@ def test_period_sum_all_null_is_zero(spark):
     assert {r.k: r.total for r in aggregates.period_sum(df, ["k"], "v").collect()} == {"a": 0, "b": 2}
 
 
-def test_classify_and_type_labels(spark):
+def test_classify(spark):
     df = spark.createDataFrame([("Hospital beds",), ("clinic count",), ("other",), (None,)], "v string")
     rules = [("bed", "beds"), ("hospital|clinic", "facilities")]
     assert [r[0] for r in df.select(text.classify(F.col("v"), rules, "unknown")).collect()] == \
         ["beds", "facilities", "unknown", "unknown"]
-    t = spark.createDataFrame([("Detacheded",), ("2 - 3 storey terraced",), ("Low cost flat",), ("Detached",)], "v string")
-    assert [r[0] for r in t.select(text.canonical_type(F.col("v"))).collect()] == \
-        ["Detached", "2-3 storey terrace", "Low-cost flat", "Detached"]
 
 
 def test_release_and_base_year(spark):
@@ -118,17 +115,15 @@ def test_gdp_by_activity_newest_edition_and_total(spark):
     assert (2022, "Pertanian") not in out and (2022, "Total") not in out
 
 
-def test_sized_broadcast_falls_back_above_its_limit(spark):
-    small = spark.range(10)
-    assert joins.sized_broadcast(small, max_rows=5) is small
-    hinted = joins.sized_broadcast(small, max_rows=100)
-    assert hinted is not small
-    plan = spark.range(1000).join(hinted, "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan.lower()
+def test_missing_periods_skips_groups_that_end_before_the_start(spark):
+    df = spark.createDataFrame([("old", dt.date(2015, 1, 1)), ("new", dt.date(2016, 3, 1))], "state string, month date")
+    found = gates.missing_periods(df, "month", "2016-01-01", by=["state"]).collect()
+    assert sorted((r.state, r.month) for r in found) == [("new", dt.date(2016, 1, 1)), ("new", dt.date(2016, 2, 1))]
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism * 2)
-    assert joins.spread(narrow, narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert joins.spread(wide, wide) is wide
+def test_one_to_one_join_matches_null_keys_and_refuses_repeats(spark):
+    left = spark.createDataFrame([("a", 1), (None, 2)], "k string, x int")
+    right = spark.createDataFrame([(None, 5)], "k string, y int")
+    assert {(r.k, r.x, r.y) for r in joins.join_one_to_one(left, right, ["k"]).collect()} == {("a", 1, None), (None, 2, 5)}
+    with pytest.raises(gates.GateError, match="2 findings"):
+        joins.join_one_to_one(left, right.union(right), ["k"])

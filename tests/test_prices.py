@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.plans import prices
+from statloom.sinks.replace import read_published
 from tests.oracle import assert_same
 
 CASES = [
@@ -66,10 +67,10 @@ def test_rerun_appends_nothing(spark, sf0001, tmp_path):
     live_path = str(tmp_path / "live")
     prices.live_rows(history, "cpi_state").write.parquet(live_path)
     new = prices.feed_rows(feed, "cpi_state")
-    first = prices.append_to_live(spark, live_path, new, str(tmp_path / "stage"))
+    first = prices.append_to_live(spark, live_path, new)
     assert first > 0
-    assert prices.append_to_live(spark, live_path, new, str(tmp_path / "stage")) == 0
-    assert spark.read.parquet(live_path).count() == history.filter("dataset = 'cpi_state'").count() + first
+    assert prices.append_to_live(spark, live_path, new) == 0
+    assert read_published(spark, live_path).count() == history.filter("dataset = 'cpi_state'").count() + first
 
 
 def test_diff_of_a_table_with_itself_is_empty(spark, sf0001):
