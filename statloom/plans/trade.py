@@ -282,6 +282,22 @@ def trade_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return revision_report(read_table(spark, data_dir, "trade_grid"))
 
 
+def trade_chapter_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chapter, month and direction: how far revised files moved the published total.
+
+    A key counts with its value in the first and in the last file that holds it.
+    """
+    per_file = melted_rows(read_table(spark, data_dir, "trade_grid")).groupBy("_rank", *KEY).agg(F.max_by("trade_values", "row").alias("v"))
+    keys = per_file.groupBy(*KEY).agg(F.min_by("v", "_rank").alias("first"), F.max_by("v", "_rank").alias("last"))
+    totals = keys.groupBy("hs", "month", "type_of_trade").agg(
+        F.coalesce(F.sum("first"), F.lit(0.0)).alias("first_total"), F.coalesce(F.sum("last"), F.lit(0.0)).alias("last_total"),
+        F.count(F.lit(1)).alias("n_keys"), F.count_if(~F.col("first").eqNullSafe(F.col("last"))).alias("n_revised"))
+    change = F.col("last_total") - F.col("first_total")
+    return totals.where("n_revised > 0").select(
+        "hs", "month", "type_of_trade", "first_total", "last_total", change.alias("change"),
+        F.when(F.col("first_total") != 0, change / F.col("first_total")).alias("change_share"), "n_keys", "n_revised")
+
+
 def profile(rows: DataFrame, approx: bool = False, lg_k: int = 14) -> DataFrame:
     """Per month and overall (month NULL): rows, blank values, distinct states, countries, chapters.
 

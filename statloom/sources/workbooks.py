@@ -3,8 +3,8 @@
 ``binaryFile`` lists and reads the files; each task decodes whole files (a spreadsheet is
 bounded in size) into grid rows ``file, sheet, sheet_no, row, cells``, numbering rows while
 decoding so row order never depends on partitioning.  ``.xlsx`` values are read with the
-standard library (a workbook is a zip of XML parts); ``.csv`` with the csv module.  Other
-formats (``.xls``) decode to no rows and surface in the jobs' unreadable-file reports.
+standard library (a workbook is a zip of XML parts); ``.csv`` with the csv module.  A file that
+can't be read whole gives one row that states the problem, and no cells.
 """
 
 from __future__ import annotations
@@ -20,9 +20,13 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from statloom.session import scratch_dir, stored
+from statloom.sinks.replace import replace_table
 from statloom.sources.files import TRADE_EXTENSIONS, kept_file
 from statloom.sources.grids import GRID_SCHEMA
+from statloom.sources.tables import read_table
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -56,7 +60,7 @@ def xlsx_rows(name: str, content: bytes) -> Iterator[tuple]:
             t = target.get(sh.get(f"{{{_NS['r']}}}id"), "")
             path = t.lstrip("/") if t.startswith("/") else posixpath.normpath(posixpath.join("xl", t))
             if path not in parts:
-                continue
+                raise ValueError(f"sheet {sh.get('name')!r} is missing")
             ws = ElementTree.fromstring(z.read(path))
             for i, row in enumerate(ws.findall("m:sheetData/m:row", _NS)):
                 cells: dict[int, str | None] = {}
@@ -73,8 +77,9 @@ def xlsx_rows(name: str, content: bytes) -> Iterator[tuple]:
                         cells[col] = v.text
                 r_attr = row.get("r")
                 row_no = int(r_attr) - 1 if r_attr and r_attr.isdigit() else i
-                width = max(cells) + 1 if cells else 0
-                yield name, sh.get("name"), sheet_no, row_no, [cells.get(k) for k in range(width)]
+                filled = {k: v for k, v in cells.items() if v}
+                if filled:
+                    yield name, sh.get("name"), sheet_no, row_no, [filled.get(k) for k in range(max(filled) + 1)]
 
 
 def csv_rows(name: str, content: bytes) -> Iterator[tuple]:
@@ -85,19 +90,20 @@ def csv_rows(name: str, content: bytes) -> Iterator[tuple]:
 
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [*GRID_SCHEMA.names, "problem"]
     for batch in batches:
-        out = []
-        for path, content in zip(batch["path"], batch["content"]):
-            name = path.rsplit("/", 1)[-1]
-            low = name.lower()
+        for name, content in zip(batch["file"], batch["content"], strict=True):
             try:
-                if low.endswith(".xlsx"):
-                    out.extend(xlsx_rows(name, content))
-                elif low.endswith(".csv"):
-                    out.extend(csv_rows(name, content))
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
-                continue  # an unreadable file yields no rows and is reported downstream
-        yield pd.DataFrame(out, columns=GRID_SCHEMA.names)
+                rows = [(*row, None) for row in (csv_rows if name.lower().endswith(".csv") else xlsx_rows)(name, content or b"")]
+            except Exception as error:  # whatever is wrong with one file is a finding about that file
+                rows = [(name, None, None, None, None, f"{type(error).__name__}: {error}")]
+            frame = pd.DataFrame(rows, columns=columns)
+            yield frame.astype({"sheet_no": "Int32", "row": "Int32"})
+
+
+def decode_files(files: DataFrame) -> DataFrame:
+    """Grid rows of ``files`` (file, content) with a NULL ``problem``, and one row per unreadable file naming its problem."""
+    return files.select("file", "content").mapInPandas(_decode, StructType([*GRID_SCHEMA.fields, StructField("problem", StringType())]))
 
 
 def scan_inbox(spark: SparkSession, inbox: str, extensions: tuple[str, ...] = TRADE_EXTENSIONS) -> DataFrame:
@@ -113,4 +119,21 @@ def scan_inbox(spark: SparkSession, inbox: str, extensions: tuple[str, ...] = TR
 
 def scan_workbooks(spark: SparkSession, inbox: str, extensions: tuple[str, ...] = TRADE_EXTENSIONS) -> DataFrame:
     """Decode every kept file of an inbox into one grid, files spread over tasks."""
-    return scan_inbox(spark, inbox, extensions).mapInPandas(_decode, GRID_SCHEMA)
+    return decode_inbox(spark, inbox, extensions).where("problem is null").select(*GRID_SCHEMA.names)
+
+
+def decode_inbox(spark: SparkSession, inbox: str, extensions: tuple[str, ...] = TRADE_EXTENSIONS) -> DataFrame:
+    """The kept files of an inbox folder, decoded, with a row for each file that can't be read whole."""
+    files = scan_inbox(spark, inbox, extensions)
+    return decode_files(files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content"))
+
+
+def inbox_workbook_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode every workbook of the download inbox; the grid and the unreadable files are also stored as tables."""
+    name = F.lower("file")
+    files = read_table(spark, data_dir, "inbox_files").where((name.endswith(".xlsx") | name.endswith(".xls")) & ~F.col("file").startswith("~$"))
+    decoded = stored(decode_files(files), "decoded-inbox")
+    root = scratch_dir(spark, "inbox")
+    replace_table(decoded.where("problem is null").drop("problem"), f"{root}/grid")
+    replace_table(decoded.where("problem is not null").select("file", "problem"), f"{root}/findings")
+    return decoded
