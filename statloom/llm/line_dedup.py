@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.stored import stored
+from statloom.session import stored
 
 RATIO = 0.1  # share of a site's pages above which a line is boilerplate
 LEAST_PAGES = 5  # pages that must have the line in any case

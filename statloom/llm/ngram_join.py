@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.links import components, tile_edges, tiled
-from statloom.llm.stored import stored
+from statloom.session import stored
 from statloom.llm.words import mixed, shingles
 
 ROWS_PER_TILE = 4096

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.encoding import encoder
-from statloom.llm.stored import stored
+from statloom.session import stored
 
 CHUNK = 500  # documents encoded at a time
 

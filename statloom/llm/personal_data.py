@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.stored import stored
+from statloom.session import stored
 
 _DIGITS = "regexp_replace(x.hit, '[^0-9]', '')"
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.stored import stored
+from statloom.session import stored
 from statloom.llm.words import IS_SPACE, windows, word_hashes
 
 #: Ratio, and the distance from the quartiles that always passes.

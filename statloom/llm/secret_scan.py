@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.stored import stored
+from statloom.session import stored
 
 #: Kind, pattern, the group whose length counts, and its least length.
 PATTERNS = (

@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.stored import stored
+from statloom.session import stored
 
 #: Common insults, as a start for corpora with few labels.
 INSULTS = frozenset("""idiot moron stupid dumb loser pathetic worthless disgusting scum trash clown fool

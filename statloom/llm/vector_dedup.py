@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.links import components, roots
-from statloom.llm.stored import stored
+from statloom.session import stored
 
 CODES = 8  # per half: the grid has the square of this number of cells
 SAMPLE = 4096  # vectors, first in the order of a hash, that the codebooks are fitted to
