@@ -104,7 +104,7 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) ->
     get the same spans.
     """
     found = F.array_sort(F.concat(*[candidates(kind, i) for i, kind in enumerate(KINDS)]))
-    seen = stored(docs.withColumn("text", F.coalesce("text", F.lit(""))).select(*keep, found.alias("_found")), "personal-data")
+    seen = stored(docs.select(*keep, found.alias("_found")), "personal-data")
     table = seen.select(F.explode("_found").alias("x")).groupBy("x.sort", "x.rule", "x.known", "x.cue").count().collect()
     weights = np.zeros(3 + len(KINDS))
     if table:  # a row per kind and combination of votes: at most 8 for each kind
