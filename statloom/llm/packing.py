@@ -42,9 +42,10 @@ def fixed_sets(left: Counter, capacity: int) -> Iterator[tuple[tuple[int, ...],
         if large + least > capacity:
             yield (large,), left.pop(lengths.pop())
         elif large + two > capacity and large != least and len(lengths) > 1:
-            partner = next(x for x in reversed(lengths[:-1]) if large + x <= capacity)
-            n = min(left[large], left[partner])
-            left.subtract({large: n, partner: n})
+            partner = next(x for x in reversed(lengths) if large + x <= capacity and (x < large or left[large] > 1))
+            n = min(left[large], left[partner]) if partner < large else left[large] // 2
+            left[large] -= n
+            left[partner] -= n
             yield (large, partner), n
             lengths = [x for x in lengths if left[x]]
         else:
