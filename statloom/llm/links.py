@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.session import cut_lineage
@@ -51,13 +51,16 @@ def components(edges: DataFrame) -> DataFrame:
         links = cut_lineage(small.union(lowest).distinct())
 
 
-def tiled(rows: DataFrame, key: str, weight: str, limit: int) -> DataFrame:
+def tiled(rows: DataFrame, key: str, weight: Column, limit: int) -> DataFrame:
     """Rows of each key in tiles of bounded weight such that every pair of a key meets in a tile.
 
     Keys with one row are dropped.  Keys up to ``limit`` give one tile; heavier ones are split into
-    blocks by hash, and a tile holds two blocks.  Adds ``tile``; needs a column ``node``.
+    blocks by hash, and a tile holds two blocks.  Keys with the same rows give the same pairs, so one of
+    them is enough.  Adds ``tile``; needs a column ``node`` that is unique within a key.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_n"), F.sum(weight).alias("_w")).where("_n > 1")
+    members = [F.count("*").alias("_n"), F.min("node").alias("_low"), F.max("node").alias("_high"), F.bit_xor(F.xxhash64("node")).alias("_all")]
+    sizes = rows.groupBy(key).agg(F.sum(weight).alias("_w"), *members).where("_n > 1")
+    sizes = sizes.groupBy("_n", "_w", "_low", "_high", "_all").agg(F.min(key).alias(key)).select(key, "_n", "_w")
     blocks = F.greatest(F.ceil(F.col("_w") / limit), F.lit(1)).cast("int")
     dealt = rows.join(sizes, key).withColumn("_k", blocks).withColumn("_b", F.expr("pmod(xxhash64(node), _k)"))
     dealt = dealt.withColumn("_o", F.explode(F.expr("if(_k = 1, array(0), filter(sequence(0, _k - 1), o -> o <> _b))")))

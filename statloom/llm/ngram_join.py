@@ -100,8 +100,9 @@ def similar_documents(docs: DataFrame, words: int = 3, threshold: Fraction = Fra
         F.min("doc_id").alias("node")), "distinct-sets")
     # equal sets are one node from here on
     nodes = described.dropDuplicates(["doc_id"]).join(firsts.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    rows = nodes.select(F.col("doc_id").alias("node"), F.explode("keys").alias("part"), F.lit(1).alias("one"))
-    signed = tiled(rows, "part", "one", ROWS_PER_TILE).join(
+    # most parts occur once: counts combined before the shuffle would be as many as the rows, and wider
+    rows = nodes.select(F.col("doc_id").alias("node"), F.explode("keys").alias("part")).repartition("part")
+    signed = tiled(rows, "part", F.lit(1), ROWS_PER_TILE).join(
         described.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "n_shingles", "bits"), "node")
 
     def unpacked(frame):
@@ -113,7 +114,7 @@ def similar_documents(docs: DataFrame, words: int = 3, threshold: Fraction = Fra
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").dropDuplicates(["node"])
     grouped = candidates.join(described.select(F.col("doc_id").alias("node"), "n_shingles").dropDuplicates(["node"]), "node")
-    grouped = tiled(grouped, "component", "n_shingles", SHINGLES_PER_TILE).select("tile", "node").join(texts, "node")
+    grouped = tiled(grouped, "component", F.col("n_shingles"), SHINGLES_PER_TILE).select("tile", "node").join(texts, "node")
 
     def arrays(frame):
         found = [shingles(x.encode(), words, fold_case=True) for x in frame["text"]]
