@@ -14,12 +14,14 @@ LEAST_PAGES = 5  # pages that must have the line in any case
 def boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO) -> DataFrame:
     """(site, lines): hashes of each site's boilerplate lines.
 
-    A line counts once per page.  A site can't have more of them than its pages have lines on average,
-    divided by ``ratio``, so the list stays short however many pages there are.
+    A line counts once per page, and pages with the same text count as one: copies would otherwise turn
+    all of their own lines into boilerplate.  A site can't have more of them than its pages have lines on
+    average, divided by ``ratio``, so the list stays short however many pages there are.
     """
     lines = F.expr(r"array_distinct(transform(filter(split(text, '\n'), x -> x rlike '[^ \\t\\r\\f\\x0B]'), x -> xxhash64(x)))")
-    pages = docs.select(F.col(site).alias("site"), "text")
-    counts = pages.select("site", F.explode(lines).alias("line")).groupBy("site", "line").agg(F.count("*").alias("having"))
+    pages = docs.where("text is not null").select(F.col(site).alias("site"), F.xxhash64("text").alias("page"), lines.alias("lines"))
+    pages = pages.dropDuplicates(["site", "page"])
+    counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("having"))
     totals = pages.groupBy("site").agg(F.count("*").alias("pages")).withColumnRenamed("site", "of")
     common = counts.where(F.col("having") >= LEAST_PAGES).join(totals, F.col("site").eqNullSafe(F.col("of")))
     common = common.where(F.col("having") > ratio * F.col("pages"))
@@ -29,8 +31,8 @@ def boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO) ->
 def without_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO) -> DataFrame:
     """``docs`` (text, and the site's column) without boilerplate lines; adds ``lines_dropped``.
 
-    Blank lines stay.  Null texts stay null, pages without a site are a site of their own, repeated
-    rows count as pages, and all other columns are kept.
+    Blank lines stay.  Null texts stay null, pages without a site are a site of their own, and all rows
+    and other columns are kept.
     """
     # stored first: the planner then knows the size, and broadcasts the list only if it is small
     known = stored(boilerplate(docs, site, ratio), "boilerplate").toDF("_site", "_lines")
