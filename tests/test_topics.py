@@ -5,7 +5,7 @@ import zipfile
 
 import pytest
 
-from statloom.plans import entry_points, reconcile, topics, trade
+from statloom.plans import activity, entry_points, reconcile, topics, trade
 from statloom.sources.workbooks import decode_files
 from tests.test_workbooks import WORKBOOK
 
@@ -67,6 +67,27 @@ def test_household_topics_share_a_row_and_old_figures_fill_gaps(spark, feed):
     assert _rows(topics.household_income(spark, d)) == {("Pahang", None, 2016, 5.0, 3.0, 0.4, None, None, None)}
 
 
+def test_state_activities_have_printed_or_calculated_subtotals(spark, tmp_path):
+    rows = [("state", "W.P Labuan", "2015", "Services", "Services", "2018", "9.5"), ("state", "W.P. Labuan", "2015", "Services", "Trade", "2018", "4"),
+            ("state", "W.P. Labuan", "2015", "Services", "Trade", "2019e", "5"), ("state", "W.P. Labuan", "2015", "Services", "Trade", "2019e", "5"),
+            ("state", "W.P. Labuan", "2015", "Services", "Transport", "2019e", "2"), ("state", "W.P. Labuan", "2015", "plus: Import Duties", None, "2019e", "n.a"),
+            ("total", "WP Labuan", "2015=100", None, None, "2019e", "8"),
+            ("national", "Malaysia", "2015", "Mining and quarrying", None, "2019e", "70"), ("national", "Malaysia", "2015", "Services less taxes", None, "2019e", "60")]
+    spark.createDataFrame([("activity", int(r[5][:4]), *r) for r in rows], "feed string, year int, topic string, state string, base_year string, "
+                          "activity string, sub_activity string, year_text string, value_text string").write.parquet(str(tmp_path / "topic_feed.parquet"))
+    spark.createDataFrame([("a.xlsx", "Jad 1", 1, 0, ["Aktiviti", "2019", "2020", "2021"]), ("a.xlsx", "Jad 1", 1, 1, ["Pertanian", "1", "-", "-"])],
+                          "file string, sheet string, sheet_no int, row int, cells array<string>").write.parquet(str(tmp_path / "edition_grid.parquet"))
+    out = activity.gdp_by_activity(spark, str(tmp_path)).select(
+        "state", "base_year", "year", "activity", "sub_activity", "value_rm_mil", "data_status", "calculated").collect()
+    labuan, late = ("W.P. Labuan", 2015), ("W.P. Labuan", 2015, 2019)
+    assert len(out) == 10 and {tuple(r) for r in out} == {
+        (*labuan, 2018, "Services", None, 9.5, "", False), (*labuan, 2018, "Services", "Trade", 4.0, "", False),
+        (*late, "Services", None, 7.0, "estimate", True), (*late, "Services", "Trade", 5.0, "estimate", False),
+        (*late, "Services", "Transport", 2.0, "estimate", False), (*late, "Import Duties", None, None, "estimate", False),
+        (*late, "Total", None, 8.0, "estimate", False), ("Malaysia", 2015, 2019, "Mining and Quarrying", None, 70.0, "estimate", False),
+        ("Malaysia", None, 2019, "Pertanian", None, 1.0, "", False), ("Malaysia", None, 2019, "Total", None, 1.0, "", True)}
+
+
 def test_sources_reconcile_by_state_letters(spark, monkeypatch):
     month = dt.date(2024, 1, 1)
     commodity = spark.createDataFrame([("PULAU PINANG", month, "exports", 3e6), ("JOHOR", month, "exports", None)],
