@@ -120,10 +120,10 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) ->
 def redacted(docs: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind in angle brackets; all columns are kept.
 
-    Where spans overlap, the one that starts first counts.  Null texts stay null.
+    Where spans overlap, the later one replaces what lies beyond the earlier one.  Null texts stay null.
     """
     spans = find_personal_data(docs, tuple(docs.columns))
-    masked = F.expr("""aggregate(spans, struct(0 as at, '' as done), (seen, x) -> if(x.start < seen.at, seen, struct(x.end as at,
-        concat(seen.done, substring(text, seen.at + 1, x.start - seen.at), '<', upper(x.kind), '>') as done)),
+    masked = F.expr("""aggregate(spans, struct(0 as at, '' as done), (seen, x) -> if(x.end <= seen.at, seen, struct(x.end as at,
+        concat(seen.done, substring(text, seen.at + 1, greatest(x.start - seen.at, 0)), '<', upper(x.kind), '>') as done)),
         seen -> concat(seen.done, substring(text, seen.at + 1)))""")
     return spans.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
