@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.session import stored
 
 RATIO = 0.1  # share of a site's pages above which a line is boilerplate
-LEAST_PAGES = 5  # pages that must have the line in any case
+FEW_PAGES = 5  # a line on fewer pages may also come from a text that was copied and changed a little
 
 
 def boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO) -> DataFrame:
@@ -17,14 +17,20 @@ def boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO) ->
     A line counts once per page, and pages with the same text count as one: copies would otherwise turn
     all of their own lines into boilerplate.  A site can't have more of them than its pages have lines on
     average, divided by ``ratio``, so the list stays short however many pages there are.
+
+    Two pages are enough to repeat a line.  But where the same few pages share more than half of the lines
+    of one of them, one page is a changed copy of the other, and these lines are its text.
     """
     lines = F.expr(r"array_distinct(transform(filter(split(text, '\n'), x -> x rlike '[^ \\t\\r\\f\\x0B]'), x -> xxhash64(x)))")
     pages = docs.where("text is not null").select(F.col(site).alias("site"), F.xxhash64("text").alias("page"), lines.alias("lines"))
     pages = pages.dropDuplicates(["site", "page"])
-    counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count("*").alias("having"))
+    counts = pages.select("site", "page", F.size("lines").alias("size"), F.explode("lines").alias("line")).groupBy("site", "line").agg(
+        F.count("*").alias("having"), F.bit_xor("page").alias("which"), F.min("size").alias("shortest"))
     totals = pages.groupBy("site").agg(F.count("*").alias("pages")).withColumnRenamed("site", "of")
-    common = counts.where(F.col("having") >= LEAST_PAGES).join(totals, F.col("site").eqNullSafe(F.col("of")))
-    common = common.where(F.col("having") > ratio * F.col("pages"))
+    common = counts.where(F.col("having") >= 2).join(totals, F.col("site").eqNullSafe(F.col("of")))
+    common = common.where(F.col("having") > ratio * F.col("pages")).withColumn(
+        "shared", F.count("*").over(Window.partitionBy("site", "which")))
+    common = common.where((F.col("having") >= FEW_PAGES) | (2 * F.col("shared") <= F.col("shortest")))
     return common.groupBy("site").agg(F.collect_set("line").alias("lines"))
 
 
