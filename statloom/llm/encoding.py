@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 
 REMEMBERED = 600_000  # distinct pieces kept per worker process; later ones are encoded again
-MARKS = re.compile(r"[.,] (?<=[^\w\s]..|_..)")
+MARKS = re.compile(r"[.,] (?<=[^\w ]..|[_\u0130]..)")  # stops behind no letter or digit; that of U+0130 isn't one in lower case
 HIGH = re.compile("[\u0250-\U0010ffff]")
 
 
@@ -74,7 +74,7 @@ def pieces_of(text: str) -> list[str]:
         # up to U+024F a text's lower case is that of its characters, and normalising changes nothing
         text = text.lower()
     text = text.replace("\n", " ")
-    if not MARKS.search(text):  # a stop behind a letter or digit is a token of its own
+    if not MARKS.search(text):  # every stop follows a letter or digit, and is a token of its own
         text = text.replace(". ", " . ").replace(", ", " , ")
     return text.split(" ")
 

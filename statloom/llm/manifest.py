@@ -70,7 +70,7 @@ def families(leaves: DataFrame) -> DataFrame:
         above.append(stored(parents(nodes_below, level).withColumn("level", F.lit(level)), "manifest-nodes"))
         nodes.append(above[-1].drop("kids", "level"))
     # the top covers all leaves of its tree
-    tops = reduce(DataFrame.unionByName, nodes).where("lo = 0 and hi = n").selectExpr("tree as _tree", "digest as top")
+    tops = stored(reduce(DataFrame.unionByName, nodes).where("lo = 0 and hi = n").selectExpr("tree as _tree", "digest as top"), "manifest-tops")
     if above:
         bucket = f"lo div cast(power({FANOUT}, level) as bigint) as bucket"
         climbing = lowest.selectExpr("tree as _tree", "struct(lo, hi) as own", "lo", f"explode(sequence(2, {level})) as level").selectExpr(

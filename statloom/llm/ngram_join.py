@@ -2,7 +2,7 @@
 
 Two documents link when the Jaccard similarity of their sets reaches a threshold.  The join works in
 bands of set size.  Linked sets of a band differ in at most d shingles, so when the hash range is cut
-into d + 1 parts, one part at least is equal in both.  Sets that share an equal part meet in a
+into more than d parts, the sets are equal in some part.  Sets that share an equal part meet in a
 tile.  There a hashed bitmap (the parity of the shingles in each slot) gives an upper bound of the
 overlap from its bit count, and what passes is decided by intersecting the sorted shingle arrays.
 """
@@ -10,12 +10,14 @@ overlap from its bit count, and what passes is decided by intersecting the sorte
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.links import components, tile_edges, tiled
+from statloom.llm.rows import mapped
 from statloom.session import stored
 from statloom.llm.words import mixed, shingles
 
@@ -35,16 +37,39 @@ def band_of(size: int) -> int:
     return band
 
 
+@lru_cache(maxsize=None)
+def cut(band: int, threshold: Fraction) -> tuple[int, int]:
+    """The number of shingles in which linked sets of a band may differ, and the number of parts.
+
+    There are enough parts that nearly every set has shingles in more of them than may differ.
+    """
+    differ = int((band_start(band + 1) - 1) * (1 - threshold) / threshold)
+    parts, size = differ + 1, band_start(band)
+    while differ and parts < 4 * size:
+        empty = np.exp(-size / parts)
+        spread = np.sqrt(parts * empty * max(0, 1 - (1 + size / parts) * empty))
+        if parts * (1 - empty) - 4 * spread > differ:
+            break
+        parts += 1
+    return differ, parts
+
+
 def part_keys(found: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """A key per part of the set, in each band where a partner of the same or a smaller size can be."""
+    """A key per part of the set, in each band where a partner of the same or a smaller size can be.
+
+    Empty parts are equal in unrelated sets.  A set that has shingles in more parts than may differ is equal to
+    each partner in one of those, and leaves out its empty parts.
+    """
     size, keys = len(found), []
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed(found ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)))
     for band in range(band_of(-(-size * threshold.numerator // threshold.denominator)), band_of(size) + 1):
-        parts = int((band_start(band + 1) - 1) * (1 - threshold) / threshold) + 1
-        if parts > 1:  # below, only equal sets link
+        differ, parts = cut(band, threshold)
+        if differ:  # below, only equal sets link
             edges = (np.arange(1, parts, dtype=np.float64) / parts * 2.0**64).astype(np.uint64)
             at = np.concatenate(([0], np.searchsorted(found, edges), [size]))
-            keys.append(mixed(total[at[1:]] - total[at[:-1]] + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40))))
+            own = mixed(total[at[1:]] - total[at[:-1]] + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)))
+            filled = at[1:] > at[:-1]
+            keys.append(own[filled] if filled.sum() > differ else own)
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
@@ -80,7 +105,7 @@ def similar_documents(docs: DataFrame, words: int = 3, threshold: Fraction = Fra
     null text has none and links with nothing.  Equal sets always link, repeated rows included.
     A null doc_id keeps its row with a null component.  Other columns are ignored.
     """
-    schema = "doc_id long, n_shingles long, set_hash long, keys array<long>, bits binary"
+    schema = "n_shingles long, set_hash long, keys array<long>, bits binary"
 
     def sets(frames):
         import pandas as pd
@@ -92,16 +117,16 @@ def similar_documents(docs: DataFrame, words: int = 3, threshold: Fraction = Fra
                 whole = int(mixed(found).sum(dtype=np.uint64).astype(np.int64))
                 keys, bits = (part_keys(found, threshold), bitmap(found, threshold)) if len(found) else (found, found)
                 out.append((doc_id, len(found), whole, keys.view(np.int64), bits.tobytes()))
-            table = pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_hash", "keys", "bits"])
-            yield table.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_hash", "keys", "bits"])
 
-    described = stored(docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInPandas(sets, schema), "shingle-sets")
+    described = stored(mapped(docs.select("doc_id", "text"), sets, schema), "shingle-sets")
     firsts = stored(described.where("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(
         F.min("doc_id").alias("node")), "distinct-sets")
     # equal sets are one node from here on
     nodes = described.dropDuplicates(["doc_id"]).join(firsts.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    # most parts occur once: counts combined before the shuffle would be as many as the rows, and wider
-    rows = nodes.select(F.col("doc_id").alias("node"), F.explode("keys").alias("part")).repartition("part")
+    # most parts occur once, and only the others travel again
+    rows = nodes.select(F.col("doc_id").alias("node"), F.explode("keys").alias("part"))
+    rows = stored(rows.withColumn("_n", F.count("*").over(Window.partitionBy("part"))).where("_n > 1").drop("_n"), "shared-parts")
     signed = tiled(rows, "part", F.lit(1), ROWS_PER_TILE).join(
         described.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("node"), "n_shingles", "bits"), "node")
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.encoding import encoder
+from statloom.llm.rows import mapped
 from statloom.session import stored
 
 CHUNK = 500  # documents encoded at a time
@@ -92,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     that id alone.  Only documents longer than a sequence are cut.  Repeated rows are packed again,
     null doc_ids are kept, and no rows give no pieces.  Other columns are ignored.
     """
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, turn long" + ", ids array<int>" * keep_ids
+    schema = "piece int, start long, length long, ids_crc32 long, part int, turn long" + ", ids array<int>" * keep_ids
 
     def pieces(frames: Iterator) -> Iterator:
         from zlib import crc32
@@ -116,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
                 out["doc_id"] = frame["doc_id"].array.take(out["doc_id"].to_numpy())
                 yield out.assign(ids=kept) if keep_ids else out
 
-    cut = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, schema), "pieces")
+    cut = stored(mapped(docs.select("doc_id", "text"), pieces, schema), "pieces")
     parts = stored(cut.groupBy("length", "part").agg(F.count("*").alias("n")), "piece-lengths")
     counts = {length: n for length, n in parts.groupBy("length").agg(F.sum("n")).collect()}  # at most ``capacity`` rows
     runs = placements(counts, capacity)
@@ -131,10 +132,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
 
     earlier = Window.partitionBy("length").orderBy("part")
     before = parts.select("length", "part", (F.sum("n").over(earlier) - F.col("n")).alias("before"))
-    shape = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+    shape = "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-    return cut.join(before, ["length", "part"]).select(*columns, "before", "turn").mapInPandas(
-        placed, shape + ", sequence_id long, offset long")
+    return mapped(cut.join(before, ["length", "part"]).select(*columns, "before", "turn"), placed, shape + ", sequence_id long, offset long")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

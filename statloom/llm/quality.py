@@ -3,7 +3,7 @@
 Fixed rules catch texts that are too short or repeat themselves.  Beyond them a text fails when one
 of its ratios lies far outside what is usual for its language and source.  What is usual comes from
 quantile sketches per language and source, which merge into sketches per language and of the whole
-corpus for groups that are too small.
+corpus.  The fewer texts a group has, the more its language and the corpus count in its place.
 """
 
 from __future__ import annotations
@@ -11,16 +11,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.llm.rows import mapped
 from statloom.session import stored
 from statloom.llm.words import IS_SPACE, windows, word_hashes
 
 #: Ratio, and the distance from the quartiles that always passes.
 RATIOS = {"word_length": 2.0, "symbol_share": 0.02, "dup_line_share": 0.2, "repeat_share": 0.2}
 FENCE = 4.0  # quartile distances beyond the quartiles that still pass
-LEAST_ROWS = 200  # smaller groups use the sketch of their language, or of the corpus
+HALF_WEIGHT = 200  # texts with which a group counts as much as all of its language, and a language as the corpus
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _COUNTED = ~IS_SPACE & ((np.arange(256) & 0xC0) != 0x80)  # first bytes of characters in words
@@ -51,8 +52,14 @@ def measured(docs: DataFrame) -> DataFrame:
             found = pd.DataFrame([measures(x or "") for x in frame.pop("text")], columns=names)
             yield pd.concat([frame.reset_index(drop=True), found], axis=1)
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(lang as string) lang", "cast(source as string) source", "text").mapInPandas(
-        run, "doc_id long, lang string, source string, " + MEASURES)
+    return mapped(docs.selectExpr("doc_id", "cast(lang as string) lang", "cast(source as string) source", "text"), run, "lang string, source string, " + MEASURES)
+
+
+def _blended(name: str, quantile: float) -> Column:
+    """A quantile of group s, drawn towards those of its language l and of the corpus c by the number of texts."""
+    own, lang, corpus = (F.kll_sketch_get_quantile_double(f"{x}.{name}", F.lit(quantile)) for x in "slc")
+    wider = corpus + (lang - corpus) * F.expr(f"l.n / (l.n + {HALF_WEIGHT})")
+    return wider + (own - wider) * F.expr(f"s.n / (s.n + {HALF_WEIGHT})")
 
 
 def thresholds(rows: DataFrame) -> DataFrame:
@@ -65,8 +72,7 @@ def thresholds(rows: DataFrame) -> DataFrame:
     own = sketches.alias("s").join(by_lang, F.expr("s.lang <=> l.lang")).join(F.broadcast(corpus))
     limits = []
     for name, margin in RATIOS.items():
-        usual = F.expr(f"case when s.n >= {LEAST_ROWS} then s.{name} when l.n >= {LEAST_ROWS} then l.{name} else c.{name} end")
-        first, third = (F.kll_sketch_get_quantile_double(usual, F.lit(q)) for q in (0.25, 0.75))
+        first, third = (_blended(name, q) for q in (0.25, 0.75))
         slack = F.greatest(FENCE * (third - first), F.lit(margin))
         limits += [(first - slack).alias(f"low_{name}"), (third + slack).alias(f"high_{name}")]
     return own.select("s.lang", "s.source", *limits)

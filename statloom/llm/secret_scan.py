@@ -1,22 +1,25 @@
 """Secrets in texts: fixed patterns, and a small convolutional network for what they miss.
 
 The patterns find assignments to names such as ``password``, access keys and long hexadecimal runs.
-Every other long run with a digit is a candidate.  A character network reads the candidate with the
-text around it.  It learns from labelled findings: runs inside a pattern match are secrets, card-like
-numbers, addresses and long words are not.  Its scores are calibrated on findings held back from
-training, and the threshold keeps a wanted share of the secrets among them.
+Every other long run is a candidate.  A character network reads all of it, in overlapping windows with
+the text around them, and the highest score counts.  It learns from labelled findings: runs inside a
+pattern match are secrets, card-like numbers, addresses and long words are not.  Its scores are calibrated on
+findings held back from training, and the threshold keeps a wanted share of the secrets among them.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.llm.rows import mapped
 from statloom.session import stored
 
 #: Kind, pattern, the group whose length counts, and its least length.
@@ -28,8 +31,9 @@ PATTERNS = (
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{14,}+")
 FINDINGS = 3000  # labelled findings of either label that the network learns from
 RECALL = 0.98  # share of the held-back secrets that the threshold keeps
-BEFORE, FIRST, LAST, AFTER = 20, 28, 8, 8  # characters read before, from either end of, and after a candidate
+BEFORE, INSIDE, AFTER = 20, 32, 8  # characters of a window before, in and after its part of the candidate
 _CLASSES = {c: i for i, c in enumerate("abcdefghijklmnopqrstuvwxyz \n\"'=:/+-_.@,", 3)}  # 0 other, 1 capital, 2 digit
+_CLASS_OF = np.array([2 if "0" <= c <= "9" else 1 if "A" <= c <= "Z" else _CLASSES.get(c, 0) for c in map(chr, range(129))])
 WIDTH, FILTERS, CLASSES = 5, 24, 3 + len(_CLASSES)
 
 
@@ -42,29 +46,32 @@ def matches(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def window(text: str, start: int, end: int) -> str:
-    """The characters around and at both ends of a candidate, in fixed places."""
-    inside = text[start:min(end, start + FIRST)].ljust(FIRST, "\0") + text[max(start, end - LAST):end].rjust(LAST, "\0")
-    return text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + inside + text[end:end + AFTER].ljust(AFTER, "\0")
+def windows(text: str, start: int, end: int) -> list[str]:
+    """Windows over a candidate; each starts half of INSIDE after the one before it."""
+    found = []
+    for at in range(start, max(start + 1, end - INSIDE // 2), INSIDE // 2):
+        stop = min(end, at + INSIDE)
+        found.append(text[max(0, at - BEFORE):at].rjust(BEFORE, "\0") + text[at:stop].ljust(INSIDE, "\0") + text[stop:stop + AFTER].ljust(AFTER, "\0"))
+    return found
 
 
-def candidates(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, str, int | None]]:
-    """(start, end, window, label) of long runs; label 1 inside a match, 0 if surely harmless, else None."""
+def candidates(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, list[str], int | None]]:
+    """(start, end, windows, label) of long runs; label 1 inside a match, 0 for what secrets rarely look like, else None."""
+    starts, reach = [s for s, _, _ in found], list(accumulate((e for _, _, e in found), max))
     for m in RUN.finditer(text):
         start, end, run = m.start(), m.end(), m[0]
-        if any(s < end and start < e for s, _, e in found):
-            yield start, end, window(text, start, end), 1
-        elif run.isalpha() or run.isdigit() or "@" in text[max(0, start - 1):end + 1]:
-            yield start, end, window(text, start, end), 0
-        elif any(c.isdigit() for c in run):
-            yield start, end, window(text, start, end), None
+        earlier = bisect_left(starts, end)
+        if earlier and reach[earlier - 1] > start:
+            label = 1
+        else:
+            label = 0 if run.isalpha() or run.isdigit() or "@" in text[max(0, start - 1):end + 1] else None
+        yield start, end, windows(text, start, end), label
 
 
 def coded(windows: list[str]) -> np.ndarray:
-    def of(c: str) -> int:
-        return 2 if "0" <= c <= "9" else 1 if "A" <= c <= "Z" else _CLASSES.get(c, 0)
-
-    return np.array([[of(c) for c in x] for x in windows], np.int64).reshape(len(windows), -1)
+    """(windows, characters): the class of every character."""
+    points = np.frombuffer("".join(windows).encode("utf-32-le", "surrogatepass"), "<u4")
+    return _CLASS_OF[np.minimum(points, 128)].reshape(len(windows), BEFORE + INSIDE + AFTER)
 
 
 @dataclass
@@ -136,7 +143,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     rows get the same spans, and other columns are ignored.
     """
     span = "array<struct<kind:string,start:int,end:int>>"
-    candidate = "array<struct<start:int,end:int,window:string,label:int>>"
+    candidate = "array<struct<start:int,end:int,windows:array<string>,label:int>>"
 
     def scanned(batches: Iterator) -> Iterator:
         import pandas as pd
@@ -146,13 +153,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
                 found = matches(text or "")
                 rows.append((doc_id, [(PATTERNS[k][0], s, e) for s, k, e in found], list(candidates(text or "", found))))
-            yield pd.DataFrame(rows, columns=["doc_id", "spans", "candidates"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "spans", "candidates"])
 
-    seen = stored(docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(
-        scanned, f"doc_id long, spans {span}, candidates {candidate}"), "secret-candidates")
-    each = seen.select("doc_id", F.inline("candidates")).where("label is not null")
-    findings = [row for label in (0, 1) for row in each.where(F.col("label") == label).orderBy(
-        F.xxhash64("window"), "doc_id", "start").limit(FINDINGS).select("window", "label").collect()]
+    seen = stored(mapped(docs.select("doc_id", "text"), scanned, f"spans {span}, candidates {candidate}"), "secret-candidates")
+    each = seen.select(F.inline("candidates")).where("label is not null").select(F.explode("windows").alias("window"), "label").distinct()
+    findings = [row for label in (0, 1) for row in each.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window").limit(FINDINGS).collect()]
     net = trained([x["window"] for x in findings], np.array([x["label"] for x in findings]))
 
     def judged(batches: Iterator) -> Iterator:
@@ -160,12 +165,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
         for frame in batches:
             rest = [[c for c in x if c["label"] != 1] for x in frame["candidates"]]
-            windows = [c["window"] for x in rest for c in x]
-            secret = iter((net.scores(coded(windows)) >= net.threshold).tolist() if net and windows else [False] * len(windows))
+            inside = [w for x in rest for c in x for w in c["windows"]]
+            lengths = [len(c["windows"]) for x in rest for c in x]
+            best = np.maximum.reduceat(net.scores(coded(inside)), np.cumsum([0, *lengths[:-1]])) if net and inside else np.full(len(lengths), -1.0)
+            secret = iter((best >= (net.threshold if net else 0)).tolist())
             spans = []
             for known, own in zip(frame["spans"], rest, strict=True):
                 new = [("learned", c["start"], c["end"]) for c in own if next(secret)]
                 spans.append(sorted([(x["kind"], x["start"], x["end"]) for x in known] + new, key=lambda x: x[1]))
             yield pd.DataFrame({"doc_id": frame["doc_id"], "spans": spans})
 
-    return seen.mapInPandas(judged, f"doc_id long, spans {span}")
+    return mapped(seen, judged, f"spans {span}")

@@ -18,6 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.llm.rows import mapped
 from statloom.session import stored
 
 #: Common insults, as a start for corpora with few labels.
@@ -28,7 +29,6 @@ connard abruti dumm dummkopf arschloch blöd trottel""".split())
 ADDRESS = frozenset("you your yours yourself u ur tu toi te ton vous votre du dich dir dein ihr euch tú ti usted ustedes vosotros".split())
 LABELLED_ROWS = 20_000  # labelled documents that are learned from, taken in the order of a hash
 STEMS = (4, 5, 6, 7)  # lengths of word beginnings that can be in the lexicon
-LEXICON_ROWS = 5_000  # most telling words and stems kept
 FEATURES = ("listed", "learned", "hits", "near_reader", "capitals", "shouting", "disguised")
 WORD = re.compile(r"[^\W\d_]+")
 DISGUISED = re.compile(r"[^\W\d_]+[@$*!0134]+[^\W\d_]+")
@@ -37,6 +37,8 @@ DISGUISED = re.compile(r"[^\W\d_]+[@$*!0134]+[^\W\d_]+")
 def toxic_terms(rows: DataFrame) -> DataFrame:
     """(term) that are common in toxic texts of ``rows`` (text, toxic) and hardly occur in others.
 
+    Each is in three different texts at least, so a bounded number of rows bounds the terms too.
+
     A term is a word, or a stem written with a final hyphen.  Equal texts count once.
     """
     words = F.expr(r"array_distinct(filter(split(lower(text), '[^\\p{L}]+'), w -> length(w) > 2))")
@@ -44,7 +46,7 @@ def toxic_terms(rows: DataFrame) -> DataFrame:
     terms = rows.dropDuplicates(["text"]).select("toxic", words.alias("words")).select(
         "toxic", F.explode(F.expr(f"array_distinct(concat(words, {stems}))")).alias("term"))
     counts = terms.groupBy("term").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
-    return counts.where("bad >= 3 and bad >= 0.9 * all").orderBy(F.desc("bad"), "term").limit(LEXICON_ROWS).select("term")
+    return counts.where("bad >= 3 and bad >= 0.9 * all").select("term")
 
 
 def with_features(docs: DataFrame, terms: list[str]) -> DataFrame:
@@ -77,8 +79,7 @@ def with_features(docs: DataFrame, terms: list[str]) -> DataFrame:
             out.insert(0, "doc_id", frame["doc_id"].array)
             yield out
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(
-        run, "doc_id long, " + ", ".join(f"{name} double" for name in FEATURES))
+    return mapped(docs.select("doc_id", "text"), run, ", ".join(f"{name} double" for name in FEATURES))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
