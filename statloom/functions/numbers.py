@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from statloom.functions.text import strip
+
 # Plain decimal text: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The same, with an optional exponent.
@@ -22,6 +24,12 @@ def loose_number(c: Column) -> Column:
     return F.when(s.rlike(DECIMAL_WITH_EXPONENT), s.try_cast("double"))
 
 
+def cell_number(c: Column) -> Column:
+    """A sheet cell as a double; blanks, ``-``, ``n.a`` and other text give NULL, ``1d`` and ``NaN`` too."""
+    s = strip(c)
+    return F.when(s.rlike(DECIMAL_WITH_EXPONENT), s.try_cast("double"))
+
+
 def decimal_text(c: Column) -> Column:
     """Shortest decimal text with at least one fraction digit: 101.0, 0.5, 12345678.0.
 

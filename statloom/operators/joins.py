@@ -27,6 +27,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def enrich(df: DataFrame, extra: DataFrame, keys: list[str], suffix: str = "_extra") -> DataFrame:
+    """Left join on those of ``keys`` that both sides have, NULL matching NULL.
+
+    So rows of a whole state find what is stated for the state, and figures without a district apply to all of them.  Other
+    columns that both sides have come from ``extra`` under their name with ``suffix``.
+    """
+    shared = [k for k in keys if k in df.columns and k in extra.columns]
+    renamed = extra.withColumnsRenamed({c: c + suffix for c in extra.columns if c in df.columns and c not in shared})
+    return null_safe_join(df, renamed, shared, "left")
+
+
 def join_one_to_one(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join that fails when either side repeats a key."""
     from statloom.operators.gates import duplicate_keys, raise_if_any

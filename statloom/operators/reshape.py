@@ -21,12 +21,14 @@ def pivot_first(df: DataFrame, index: list[str], column: str, value: str, order:
     return kept.groupBy(*index).pivot(column, order).agg(F.min(value))
 
 
-def pivot_strict(df: DataFrame, index: list[str], column: str, value: str, order: list[str]) -> DataFrame:
-    """Long to wide that fails on a duplicate cell and keeps all-NULL rows."""
-    from statloom.operators.gates import duplicate_keys, raise_if_any
+def pivot_strict(df: DataFrame, index: list[str], column: str, value: str, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Long to wide, keeping rows whose values are all NULL; and the rows of repeated cells, of which there must be none.
 
-    raise_if_any(duplicate_keys(df, index + [column]), "duplicate cells in pivot")
-    return df.groupBy(*index).pivot(column, order).agg(F.first(value))
+    The caller checks the second table together with its other gates, before it uses the first.
+    """
+    from statloom.operators.gates import duplicate_keys
+
+    return df.groupBy(*index).pivot(column, order).agg(F.max(value)), duplicate_keys(df, index + [column])
 
 
 def melt_paired(df: DataFrame, ids: list[str], categories: list[str], suffixes: tuple[str, str] = ("bil", "pct"),

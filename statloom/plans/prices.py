@@ -19,8 +19,9 @@ from statloom.functions.numbers import decimal_text, integral_text, loose_number
 from statloom.functions.text import strip
 from statloom.operators import diffs
 from statloom.operators.gates import duplicate_keys
+from statloom.operators.joins import null_safe_join
 from statloom.operators.merges import live_date_is_iso, new_period_rows
-from statloom.session import scratch_dir
+from statloom.session import scratch_dir, stored
 from statloom.sinks.replace import append_rows, read_published, replace_groups, replace_table, shrink_check
 from statloom.sinks.snapshots import read_snapshot, write_snapshot
 from statloom.sources.delimited import read_text_table, write_text_table
@@ -394,3 +395,69 @@ SELECT coalesce(sum(nb), 0)::BIGINT AS live, coalesce(sum(na), 0)::BIGINT AS new
   (SELECT count(*) FROM vc)::BIGINT AS values_changed
 FROM kc
 """
+
+
+# ---------------------------------------------------------------------------- repair and inflation
+
+def _series_key(df: DataFrame) -> DataFrame:
+    """SERIES_KEY as it reads in both the live text and the feed: trimmed, blanks NULL, divisions with two digits."""
+    def clean(c: str) -> Column:
+        s = strip(F.col(c))
+        return F.when(~s.isin("", "NA", "null"), s)
+
+    columns = {c: clean(c) for c in SERIES_KEY}
+    columns["division"] = F.when(columns["division"].rlike("^[0-9]$"), F.concat(F.lit("0"), columns["division"])).otherwise(columns["division"])
+    return df.withColumns(columns)
+
+
+def repaired_history(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """The live history with damaged months rebuilt from the feed: SERIES_KEY, month, index, index_sa, source.
+
+    A dataset's month is damaged if the feed has an index where the live table has no number.  Then every series of
+    that month takes its figures from the feed where it has an index.  Months and series that the live table never held
+    aren't added: that is the refresh's work.  Live rows without a readable date are left out.
+    """
+    keys = [*SERIES_KEY, "month"]
+    live = _series_key(history).withColumn("month", day_first_or_iso(F.col("date"))).where("month is not null")
+    live = stored(live.groupBy(*keys).agg(F.max(loose_number(F.col("index"))).alias("index"), F.max(loose_number(F.col("index_sa"))).alias("index_sa")), "live-cells")
+    new = _series_key(feed).withColumn("month", F.col("date")).where("index is not null").groupBy(*keys).agg(F.max("index").alias("new"), F.max("index_sa").alias("new_sa"))
+    new = null_safe_join(new, live.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
+    new = new.join(live.select("dataset", "month").distinct(), ["dataset", "month"], "left_semi")
+    both = stored(null_safe_join(live.withColumn("held", F.lit(True)), new, keys, "full"), "live-and-feed")
+    damaged = both.where("new is not null and index is null").select("dataset", "month").distinct().withColumn("damaged", F.lit(True))
+    both = both.join(damaged, ["dataset", "month"], "left").withColumn("_feed", F.expr("coalesce(damaged, false) and new is not null")).where("held or _feed")
+    return both.select(*keys, F.expr("if(_feed, new, index)").alias("index"), F.expr("if(_feed, new_sa, index_sa)").alias("index_sa"), F.expr("if(_feed, 'feed', 'live')").alias("source"))
+
+
+def price_history_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild damaged months of the live price history from the feed and replace the table.
+
+    Beside the table, ``<target>-rebuilt`` lists every rebuilt dataset and month, and ``<target>-undated`` keeps the live
+    rows without a readable date.
+    """
+    target = target or f"{scratch_dir(spark, 'price-repair')}/published"
+    history = read_table(spark, data_dir, "price_history")
+    out = replace_table(repaired_history(history, read_table(spark, data_dir, "price_feed")), target)
+    replace_table(out.where("source = 'feed'").groupBy("dataset", "month").agg(F.count("*").alias("series")), f"{target}-rebuilt")
+    replace_table(history.where(day_first_or_iso(F.col("date")).isNull()), f"{target}-undated")
+    return out
+
+
+def inflation(feed: DataFrame) -> DataFrame:
+    """(state, division, month, index, inflation, national_inflation) of every state cell, in percent over twelve months.
+
+    The earlier index is that of the same month a year before; if it is missing, so is the rate.
+    """
+    def rates(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+        cells = rows.groupBy(*keys, F.col("date").alias("month")).agg(F.max("index").alias("index"))
+        earlier = cells.select(*keys, F.add_months("month", 12).alias("month"), F.nullif("index", F.lit(0.0)).alias("_before"))
+        return cells.join(earlier, [*keys, "month"], "left").withColumn(name, 100 * (F.col("index") / F.col("_before") - 1)).drop("_before")
+
+    states = rates(feed.where("dataset = 'cpi_state' and state is not null and division is not null"), ["state", "division"], "inflation")
+    nation = rates(feed.where("dataset = 'cpi_headline' and series = 'abs'"), ["division"], "national_inflation").drop("index")
+    return states.join(nation, ["division", "month"], "left").select("state", "division", "month", "index", "inflation", "national_inflation")
+
+
+def inflation_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual inflation per state and spending division, beside the national rate."""
+    return inflation(read_table(spark, data_dir, "price_feed"))

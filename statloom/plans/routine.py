@@ -49,7 +49,7 @@ def run_routine(spark: SparkSession, data_dir: str, continue_on_error: bool = Fa
         except Exception as exc:  # every job failure is logged, then handled by the run policy
             failed = failed or name
             log.append((i, name, "failed", None, round(time.perf_counter() - t0, 3),
-                        "".join(traceback.format_exception_only(exc)).strip()[:500]))
+                        "".join(traceback.format_exception_only(exc)).strip()))
     result = spark.createDataFrame(log, LOG_SCHEMA)
     if failed is not None and not continue_on_error:
         raise RoutineError(f"routine stopped at {failed}")

@@ -1,8 +1,9 @@
 """Published tables: full replaces, shrink guards, key upserts and appends that survive a failed write.
 
-A published table is a folder with data folders, which are written once, and commits, each a small
-file that lists the data folders making up the table.  Readers follow the newest commit.  A write that
-dies leaves the table as it was, and what it wrote is never read.
+Every write goes to a new folder, and counts once Spark has marked it complete with ``_SUCCESS``.  Folders lie in
+versions: a replace starts a version, an append adds to the newest.  The table is all complete folders of
+the newest version that has one, so a write that dies leaves the table as it was, and appends that
+overlap keep each other's rows.  Two runs must not load the same period at once, nor append during a replace.
 """
 
 from __future__ import annotations
@@ -14,54 +15,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statloom.operators.merges import upsert_by_key
+from statloom.session import stored
 
+FIRST = "0" * 12  # the version of a table that was never replaced
 
-def _folder(spark: SparkSession, path: str):
-    """The Hadoop file system and path object of ``path``."""
-    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
-
-def _commits(spark: SparkSession, target: str) -> list[str]:
-    fs, where = _folder(spark, f"{target}/_commits")
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder of any Hadoop file system; none if it doesn't exist."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sorted(s.getPath().getName() for s in fs.listStatus(where)) if fs.exists(where) else []
 
 
-def _data_folders(spark: SparkSession, target: str) -> list[str]:
-    """Data folders of the table; a plain Parquet folder is its own, and an absent table has none."""
-    commits = _commits(spark, target)
-    if commits:
-        names = spark.read.text(f"{target}/_commits/{commits[-1]}").collect()
-        return [target if r.value == "." else f"{target}/{r.value}" for r in names]
-    fs, where = _folder(spark, target)
-    return [target] if fs.exists(where) and any(not s.getPath().getName().startswith("_") for s in fs.listStatus(where)) else []
+def _current(spark: SparkSession, target: str) -> tuple[str, list[str]]:
+    """The table's version and its complete folders; a plain Parquet folder belongs to its own first version."""
+    for version in reversed(_names(spark, f"{target}/_versions")):
+        at = f"{target}/_versions/{version}"
+        complete = [f"{at}/{x}" for x in _names(spark, at) if "_SUCCESS" in _names(spark, f"{at}/{x}")]
+        if complete and version != FIRST:
+            return version, complete
+        if version == FIRST:
+            return FIRST, _plain(spark, target) + complete
+    return FIRST, _plain(spark, target)
+
+
+def _plain(spark: SparkSession, target: str) -> list[str]:
+    return [target] if any(not name.startswith("_") for name in _names(spark, target)) else []
 
 
 def read_published(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame | None:
-    """The table as of its newest commit, or None if it doesn't exist; any other trouble is an error."""
-    folders = _data_folders(spark, target)
+    """The table as it stands, or None if it doesn't exist; any other trouble is an error."""
+    folders = _current(spark, target)[1]
     if not folders:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(*folders)
 
 
-def _written(df: DataFrame, target: str) -> str:
-    folder = f"{target}/_data/{uuid.uuid4().hex}"
+def _written(df: DataFrame, target: str, version: str) -> str:
+    folder = f"{target}/_versions/{version}/{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return folder
 
 
-def _commit(spark: SparkSession, target: str, folders: list[str]) -> None:
-    """Make ``folders`` the table.  Fails if another writer took the same number first."""
-    number = int(_commits(spark, target)[-1]) + 1 if _commits(spark, target) else 1
-    fs, where = _folder(spark, f"{target}/_commits/{number:012d}")
-    lines = "\n".join("." if f == target else f.removeprefix(f"{target}/") for f in folders)
-    out = fs.create(where, False)
-    out.write(bytearray(lines.encode()))
-    out.close()
-
-
 def shrink_check(old: DataFrame, new: DataFrame, by: list[str], max_shrink: float = 0.1) -> DataFrame:
     """One row per group present on either side: old_rows, new_rows and whether a replace is accepted.
 
@@ -80,8 +76,9 @@ def shrink_check(old: DataFrame, new: DataFrame, by: list[str], max_shrink: floa
 def replace_table(df: DataFrame, target: str) -> DataFrame:
     """Replace a published table, even with an empty result; returns it read back."""
     spark = df.sparkSession
-    _commit(spark, target, [_written(df, target)])
-    return read_published(spark, target, df.schema)
+    newest = _names(spark, f"{target}/_versions")[-1:] or [FIRST]
+    version = f"{int(newest[0][:len(FIRST)]) + 1:012d}-{uuid.uuid4().hex}"
+    return spark.read.schema(df.schema).parquet(_written(df, target, version))
 
 
 def replace_groups(df: DataFrame, target: str, by: list[str], accept: DataFrame) -> DataFrame:
@@ -94,11 +91,10 @@ def replace_groups(df: DataFrame, target: str, by: list[str], accept: DataFrame)
 
 def guarded_replace(spark: SparkSession, df: DataFrame, target: str, max_shrink: float = 0.1) -> bool:
     """Replace ``target`` with ``df`` unless it would lose more than ``max_shrink`` of its rows."""
-    old = read_published(spark, target)
-    folder = _written(df, target)
-    if old is not None and spark.read.parquet(folder).count() < old.count() * (1.0 - max_shrink):
+    old, new = read_published(spark, target), stored(df, "replacement")
+    if old is not None and new.count() < old.count() * (1.0 - max_shrink):
         return False
-    _commit(spark, target, [folder])
+    replace_table(new, target)
     return True
 
 
@@ -111,12 +107,8 @@ def upsert_table(spark: SparkSession, new: DataFrame, target: str, keys: list[st
 def append_rows(df: DataFrame, target: str) -> int:
     """Append ``df`` to a published table, all of it or nothing; returns the number of rows."""
     spark = df.sparkSession
-    before = _data_folders(spark, target)
-    folder = _written(df, target)
-    rows = spark.read.schema(df.schema).parquet(folder).count()
-    if rows or not before:
-        _commit(spark, target, [*before, folder])
-    return rows
+    folder = _written(df, target, _current(spark, target)[0])
+    return spark.read.schema(df.schema).parquet(folder).count()
 
 
 def append_periods(rows: DataFrame, target: str, period: str) -> int:

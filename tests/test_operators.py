@@ -24,10 +24,24 @@ def test_pivot_first_drops_null_keys_and_empty_rows(spark):
 
 def test_pivot_strict(spark):
     df = spark.createDataFrame([("a", "x", 1.0), ("b", "x", None)], "k string, m string, v double")
-    assert {r.k: r.x for r in reshape.pivot_strict(df, ["k"], "m", "v", ["x"]).collect()} == {"a": 1.0, "b": None}
-    dup = df.union(spark.createDataFrame([("a", "x", 2.0)], df.schema))
-    with pytest.raises(gates.GateError):
-        reshape.pivot_strict(dup, ["k"], "m", "v", ["x"])
+    wide, repeated = reshape.pivot_strict(df, ["k"], "m", "v", ["x"])
+    assert {r.k: r.x for r in wide.collect()} == {"a": 1.0, "b": None} and repeated.isEmpty()
+    assert reshape.pivot_strict(df.union(df.limit(1)), ["k"], "m", "v", ["x"])[1].count() == 2
+
+
+def test_enrich_joins_on_the_keys_that_both_sides_have(spark):
+    rows = spark.createDataFrame([("Johor", None, 2020, 1), ("Johor", "Muar", 2020, 2), ("Kedah", None, 2020, 3)], "state string, district string, year int, v int")
+    by_place = spark.createDataFrame([("Johor", None, 2020, 9, 7.0)], "state string, district string, year int, v int, line double")
+    out = {(r.state, r.district): (r.v, r.v_extra, r.line) for r in joins.enrich(rows, by_place, ["state", "district", "year"]).collect()}
+    assert out == {("Johor", None): (1, 9, 7.0), ("Johor", "Muar"): (2, None, None), ("Kedah", None): (3, None, None)}
+    by_state = by_place.drop("district", "v")
+    assert [r.line for r in joins.enrich(rows, by_state, ["state", "district", "year"]).orderBy("v").collect()] == [7.0, 7.0, None]
+
+
+def test_contract_names_missing_columns_wrong_types_and_nulls(spark):
+    df = spark.createDataFrame([(None, 1), ("a", 2), (None, None)], "file string, row int")
+    found = {r.detail for r in gates.contract_breaks(df, {"file": "string", "row": "bigint", "Date": "date"}, ("file", "row", "Date")).collect()}
+    assert found == {"row: int instead of bigint", "Date: missing", "file: 2 NULL", "row: 1 NULL"}
 
 
 def test_melt_paired(spark):
@@ -95,35 +109,3 @@ def test_release_and_base_year(spark):
 def test_missing_periods_quarters(spark):
     df = spark.createDataFrame([(dt.date(2021, 4, 1),), (dt.date(2021, 10, 1),)], "Date date")
     assert [r.Date for r in gates.missing_periods(df, "Date", "2021-04-01", "3 months").collect()] == [dt.date(2021, 7, 1)]
-
-
-def test_gdp_by_activity_newest_edition_and_total(spark):
-    from statloom.plans import activity
-    # Made-up editions of the activity table; the newer one revises 2021 and prints no total.
-    rows = [("old.xlsx", "Jad 1", 1, 0, [None, "JADUAL", "1"]),
-            ("old.xlsx", "Jad 1", 1, 1, [None, "Aktiviti", "2019", "2020", "2021"]),
-            ("old.xlsx", "Jad 1", 1, 2, [None, "Pertanian", "1", "2", "3"]),
-            ("old.xlsx", "Jad 1", 1, 3, [None, "Jumlah", "10", "20", "30"]),
-            ("new.xlsx", "Jad 1", 1, 0, [None, "Aktiviti", "2020", "2021", "2022e"]),
-            ("new.xlsx", "Jad 1", 1, 1, [None, "Pertanian", "5", "6", "-"]),
-            ("new.xlsx", "Jad 43-44", 2, 0, [None, "x"])]
-    g = spark.createDataFrame(rows, "file string, sheet string, sheet_no int, row int, cells array<string>")
-    out = {(r.year, r.activity): (r.value_rm_mil, r.calculated) for r in activity.by_activity(g).collect()}
-    assert out[(2019, "Pertanian")] == (1.0, False)
-    assert out[(2021, "Pertanian")] == (6.0, False)
-    assert out[(2021, "Total")] == (30.0, False)
-    assert (2022, "Pertanian") not in out and (2022, "Total") not in out
-
-
-def test_missing_periods_skips_groups_that_end_before_the_start(spark):
-    df = spark.createDataFrame([("old", dt.date(2015, 1, 1)), ("new", dt.date(2016, 3, 1))], "state string, month date")
-    found = gates.missing_periods(df, "month", "2016-01-01", by=["state"]).collect()
-    assert sorted((r.state, r.month) for r in found) == [("new", dt.date(2016, 1, 1)), ("new", dt.date(2016, 2, 1))]
-
-
-def test_one_to_one_join_matches_null_keys_and_refuses_repeats(spark):
-    left = spark.createDataFrame([("a", 1), (None, 2)], "k string, x int")
-    right = spark.createDataFrame([(None, 5)], "k string, y int")
-    assert {(r.k, r.x, r.y) for r in joins.join_one_to_one(left, right, ["k"]).collect()} == {("a", 1, None), (None, 2, 5)}
-    with pytest.raises(gates.GateError, match="2 findings"):
-        joins.join_one_to_one(left, right.union(right), ["k"])

@@ -96,3 +96,26 @@ def test_lossless_odd_cells(spark, tmp_path):
     p2 = str(tmp_path / "t2")
     prices.write_text_table(back, p2)
     assert sorted(prices.read_text_table(spark, p2, prices.LIVE_SCHEMA).collect()) == sorted(df.collect())
+
+
+def test_damaged_months_are_rebuilt_and_sound_ones_stay(spark):
+    live = spark.createDataFrame([
+        (1, "cpi_state", "01/01/2020", "Johor", "1", None, "", "NA"), (2, "cpi_state", "2020-01-01", "Kedah", "01", "NA", "90.0", ""), (3, "cpi_state", "2020-02-01", "Johor", "01", None, "101.5", ""),
+        (4, "cpi_state", "soon", "Johor", "01", None, "1", "")], "line long, dataset string, date string, state string, division string, series string, index string, index_sa string")
+    feed = spark.createDataFrame([("cpi_state", s, "01", None, dt.date(2020, m, 1), v, None) for s, m, v in (
+        ("Johor", 1, 100.0), ("Kedah", 1, 95.0), ("Johor", 2, 999.0), ("Johor", 3, 103.0), ("Perak", 1, 5.0), ("Kedah", 2, None))], prices.FEED_SCHEMA)
+    out = prices.repaired_history(live, feed)
+    assert {(r.state, r.division, r.month.month, r["index"], r.source) for r in out.collect()} == {
+        ("Johor", "01", 1, 100.0, "feed"), ("Kedah", "01", 1, 95.0, "feed"), ("Johor", "01", 2, 101.5, "live")}
+
+
+def test_inflation_compares_the_same_month_of_the_year_before(spark):
+    def row(dataset, state, series, year, month, index):
+        return (dataset, state, "01", series, dt.date(year, month, 1), index, None)
+
+    feed = spark.createDataFrame([row("cpi_state", "Johor", None, 2020, 1, 100.0), row("cpi_state", "Johor", None, 2021, 1, 110.0), row("cpi_state", "Johor", None, 2021, 1, 110.0),
+                                  row("cpi_state", "Johor", None, 2021, 2, 120.0), row("cpi_state", "Johor", None, 2022, 2, None), row("cpi_headline", None, "abs", 2020, 1, 50.0),
+                                  row("cpi_headline", None, "abs", 2021, 1, 51.0), row("cpi_headline", None, "growth_yoy", 2021, 1, 9.0)], prices.FEED_SCHEMA)
+    found = {r.month: (r.inflation, r.national_inflation) for r in prices.inflation(feed).collect()}
+    assert len(found) == 4 and found[dt.date(2021, 1, 1)] == (pytest.approx(10), pytest.approx(2))
+    assert found[dt.date(2021, 2, 1)] == found[dt.date(2022, 2, 1)] == found[dt.date(2020, 1, 1)] == (None, None)

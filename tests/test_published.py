@@ -1,6 +1,7 @@
 """Published tables keep their rows when a write fails, and load periods whole."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,24 @@ def test_a_failed_replace_leaves_the_table_and_its_guard(spark, tmp_path):
     assert read_published(spark, target).count() == 95
 
 
+def test_a_writer_that_dies_between_files_hides_nothing(spark, tmp_path):
+    target = str(tmp_path / "table")
+    replace_table(spark.range(100), target)
+    left = tmp_path / "table" / "_versions" / ("0" * 11 + "9-dead") / "part"
+    left.mkdir(parents=True)
+    (left / "part-0.parquet").write_bytes(b"")  # what a lost writer leaves: files, but no completion marker
+    assert read_published(spark, target).count() == 100
+    assert not guarded_replace(spark, spark.range(1), target)
+    replace_table(spark.range(98), target)
+    assert read_published(spark, target).count() == 98
+
+
+def test_overlapping_appends_keep_all_rows(spark, tmp_path):
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda k: append_rows(spark.range(k * 10, k * 10 + 10), str(tmp_path / "table")), range(4)))
+    assert sorted(r.id for r in read_published(spark, str(tmp_path / "table")).collect()) == list(range(40))
+
+
 def test_a_plain_parquet_folder_is_a_table(spark, tmp_path):
     target = str(tmp_path / "table")
     spark.range(10).write.parquet(target)

@@ -6,6 +6,7 @@ import zipfile
 import pytest
 
 from statloom.plans import activity, entry_points, reconcile, topics, trade
+from statloom.sinks.replace import read_published
 from statloom.sources.workbooks import decode_files
 from tests.test_workbooks import WORKBOOK
 
@@ -30,62 +31,67 @@ def _rows(df):
     return {tuple(r) for r in df.collect()}
 
 
-def test_transport_takes_quarters_once_and_leaves_totals_out(spark, feed):
+def test_transport_is_dated_by_quarter_and_keeps_every_row(spark, feed, tmp_path):
     row = {"feed": "transport", "topic": "aircraft", "year": 2020, "state": "Kedah", "place": "P", "category": "Domestic"}
-    d = feed(row | {"quarter": "Q3 ", "value": 5.0}, row | {"quarter": "Q3 ", "value": 5.0}, row | {"quarter": "Total", "value": 9.0}, row | {"value": 9.0})
-    assert _rows(topics.transport_quarterly(spark, d)) == {(dt.date(2020, 7, 1), "aircraft", "Kedah", "P", "Domestic", 5.0)}
+    d = feed(row | {"quarter": " Q3 ", "value": 5.0}, row | {"quarter": " Q3 ", "value": 5.0}, row | {"quarter": "Total", "value": 9.0}, row | {"topic": "other"})
+    out = topics.transport_quarterly(spark, d, target=str(tmp_path / "out")).collect()
+    same = ("aircraft", "Kedah", "P", "Domestic")
+    assert sorted(map(repr, map(tuple, out))) == sorted(map(repr, [(*same, dt.date(2020, 7, 1), 5.0)] * 2 + [(*same, None, 9.0)]))
+    assert read_published(spark, str(tmp_path / "out" / "aircraft")).count() == 3 and read_published(spark, str(tmp_path / "out" / "sea_cargo")) is None
 
 
-def test_hospital_extras_fill_only_what_is_missing(spark, feed):
+def test_hospitals_count_where_both_tables_have_the_place(spark, feed):
     row = {"feed": "facility", "year": 2020, "state": "Johor"}
-    d = feed(row | {"topic": "government", "label": "Number of Government Hospitals", "value": 3.0},
-             row | {"topic": "extra", "sector": "Public", "label": "Number of facilities", "value": 8.0},
-             row | {"topic": "extra", "sector": "Public", "label": "Number of beds", "value": 80.0})
-    assert _rows(topics.hospital_facilities(spark, d)) == {(2020, "Johor", "Public", 3, 80)}
+    d = feed(row | {"topic": "government", "label": "Number of Government Hospitals", "value": 3.0}, row | {"topic": "government", "label": "Official Beds", "value": 90.0},
+             row | {"topic": "private", "label": "Hospitals", "value": 2.0}, row | {"topic": "private", "label": None, "value": 7.0},
+             row | {"topic": "government", "label": "Hospitals", "value": 5.0, "state": "Kedah"},
+             row | {"topic": "extra", "sector": "Army", "label": "Number of beds", "value": 80.0, "state": "Kedah"}, row | {"topic": "extra", "label": "Number of beds", "value": 8.0})
+    assert _rows(topics.hospital_facilities(spark, d)) == {("Johor", 2020, "Public", 90.0, 3.0), ("Johor", 2020, "Private", None, 2.0), ("Kedah", 2020, "Army", 80.0, None)}
 
 
-def test_gender_labels_meet_across_dashes_and_languages(spark, feed):
+def test_gender_labels_are_the_same_in_both_languages(spark, feed):
     row = {"feed": "gender", "year": 2020, "state": "Malaysia"}
-    d = feed(row | {"topic": "literacy", "label": "10−14", "gender": "Women", "value": 98.0},
-             row | {"topic": "literacy", "label": "10-14", "gender": "Male", "value": 97.0},
-             row | {"topic": "parliament", "label": "Menteri Kabinet", "gender": "Female", "value": 4.0},
-             row | {"topic": "parliament", "label": "Cabinet minister", "gender": "Men", "value": 9.0})
-    assert _rows(topics.gender_stats(spark, d)) == {(2020, "literacy", "10-14", 98.0, 97.0), (2020, "parliament", "Cabinet minister", 4.0, 9.0)}
+    d = feed(row | {"topic": "literacy", "label": "10−14", "gender": "Women", "value": 98.0}, row | {"topic": "literacy", "label": "10-14", "gender": "Male", "value": 97.0},
+             row | {"topic": "parliament", "label": "Timbalan Menteri Kabinet", "gender": "Female", "value": 4.0}, row | {"topic": "parliament", "label": "Speaker"})
+    assert _rows(topics.gender_stats(spark, d)) == {("literacy", 2020, "10-14", "Women", 98.0), ("literacy", 2020, "10-14", "Men", 97.0),
+                                                   ("parliament", 2020, "Cabinet Minister", "Women", 4.0), ("parliament", 2020, "Speaker", None, None)}
 
 
-def test_fertility_is_summed_where_it_is_not_printed(spark, feed):
+def test_fertility_takes_only_the_printed_total(spark, feed):
     row = {"feed": "fertility", "topic": "fertility", "year": 2020}
-    ages = [row | {"state": "Johor", "label": f"{a}-{a + 4}", "value": 100.0} for a in range(15, 50, 5)]
-    d = feed(*ages, row | {"state": "Kedah", "label": "Total Fertility Rate", "value": 2.1}, row | {"state": "Perak", "label": "15-19", "value": 9.0})
-    assert _rows(topics.fertility_rates(spark, d)) == {(2020, "Johor", 3.5, True), (2020, "Kedah", 2.1, False)}
+    total = row | {"label": "Total Fertility Rate"}
+    d = feed(total | {"state": "Kedah", "value": 2.1}, total | {"state": "Kedah"}, total | {"state": "Perak"}, row | {"state": "Johor", "label": "15-19", "value": 9.0})
+    assert _rows(topics.fertility_rates(spark, d)) == {("Kedah", 2020, 2.1), ("Perak", 2020, None)}
 
 
 def test_household_topics_share_a_row_and_old_figures_fill_gaps(spark, feed):
-    row = {"feed": "hies", "year": 2016, "state": "Pahang"}
+    row = {"feed": "hies", "year": 2014, "state": "Pahang"}
     d = feed(row | {"topic": "income", "mean": 5.0}, row | {"topic": "legacy", "mean": 4.0}, row | {"topic": "legacy", "median": 3.0},
-             row | {"topic": "spending", "mean": 9.0}, row | {"topic": "inequality", "gini": 0.4})
-    assert _rows(topics.household_income(spark, d)) == {("Pahang", None, 2016, 5.0, 3.0, 0.4, None, None, None)}
+             row | {"topic": "spending", "mean": 9.0}, row | {"topic": "inequality", "gini": 0.4}, row | {"topic": "line", "poverty_line": 7.0},
+             row | {"topic": "line", "poverty_line": 7.0, "district": "Raub"}, row | {"topic": "legacy", "mean": 1.0, "year": 2016}, row | {"topic": "income", "state": "Malaysia"})
+    assert _rows(topics.household_income(spark, d, as_of=2025)) == {("Pahang", None, 2014, 5.0, 3.0, 0.4, None, None, 9.0, None, 7.0, 2025)}
 
 
-def test_state_activities_have_printed_or_calculated_subtotals(spark, tmp_path):
-    rows = [("state", "W.P Labuan", "2015", "Services", "Services", "2018", "9.5"), ("state", "W.P. Labuan", "2015", "Services", "Trade", "2018", "4"),
+def test_activities_have_printed_or_calculated_subtotals(spark, tmp_path):
+    rows = [("state", "W.P Labuan", "2015", "Services", "Services", "2018p", "9.5"), ("state", "WP Labuan", "2015", "Services", "Trade", "2018p", "4"),
             ("state", "W.P. Labuan", "2015", "Services", "Trade", "2019e", "5"), ("state", "W.P. Labuan", "2015", "Services", "Trade", "2019e", "5"),
-            ("state", "W.P. Labuan", "2015", "Services", "Transport", "2019e", "2"), ("state", "W.P. Labuan", "2015", "plus: Import Duties", None, "2019e", "n.a"),
+            ("state", "W.P. Labuan", "2015", "Services", "Other services", "2019e", "n.a"), ("state", "W.P. Labuan", "2015", "plus: Import Duties", None, "2019e", "1d"),
             ("total", "WP Labuan", "2015=100", None, None, "2019e", "8"),
             ("national", "Malaysia", "2015", "Mining and quarrying", None, "2019e", "70"), ("national", "Malaysia", "2015", "Services less taxes", None, "2019e", "60")]
     spark.createDataFrame([("activity", int(r[5][:4]), *r) for r in rows], "feed string, year int, topic string, state string, base_year string, "
                           "activity string, sub_activity string, year_text string, value_text string").write.parquet(str(tmp_path / "topic_feed.parquet"))
-    spark.createDataFrame([("a.xlsx", "Jad 1", 1, 0, ["Aktiviti", "2019", "2020", "2021"]), ("a.xlsx", "Jad 1", 1, 1, ["Pertanian", "1", "-", "-"])],
-                          "file string, sheet string, sheet_no int, row int, cells array<string>").write.parquet(str(tmp_path / "edition_grid.parquet"))
-    out = activity.gdp_by_activity(spark, str(tmp_path)).select(
-        "state", "base_year", "year", "activity", "sub_activity", "value_rm_mil", "data_status", "calculated").collect()
-    labuan, late = ("W.P. Labuan", 2015), ("W.P. Labuan", 2015, 2019)
-    assert len(out) == 10 and {tuple(r) for r in out} == {
-        (*labuan, 2018, "Services", None, 9.5, "", False), (*labuan, 2018, "Services", "Trade", 4.0, "", False),
-        (*late, "Services", None, 7.0, "estimate", True), (*late, "Services", "Trade", 5.0, "estimate", False),
-        (*late, "Services", "Transport", 2.0, "estimate", False), (*late, "Import Duties", None, None, "estimate", False),
-        (*late, "Total", None, 8.0, "estimate", False), ("Malaysia", 2015, 2019, "Mining and Quarrying", None, 70.0, "estimate", False),
-        ("Malaysia", None, 2019, "Pertanian", None, 1.0, "", False), ("Malaysia", None, 2019, "Total", None, 1.0, "", True)}
+    sheet = "file string, sheet string, sheet_no int, row int, cells array<string>"
+    spark.createDataFrame([("a.xlsx", "Jad 1", 1, 0, ["Aktiviti", "2019", "2020"]), ("a.xlsx", "Jad 1", 1, 1, ["Pertanian", "1", "-"]),
+                           ("b.xlsx", "Jad 1", 1, 0, ["Aktiviti", "2019", "2018"]), ("b.xlsx", "Jad 1", 1, 1, ["Pertanian", "2", "3"])], sheet).write.parquet(str(tmp_path / "edition_grid.parquet"))
+    labuan = ("W.P. Labuan", 2019, 2015)
+    assert _rows(activity.gdp_by_activity(spark, str(tmp_path), as_of=2025)) == {
+        ("feed", "W.P. Labuan", 2018, 2015, "Services", 9.5, "preliminary", 2025), ("feed", *labuan, "Services", 5.0, "calculated", 2025),
+        ("feed", *labuan, "Import Duties", None, "estimate", 2025), ("feed", *labuan, "Total", 8.0, None, 2025),
+        ("feed", "Malaysia", 2019, 2015, "Mining and Quarrying", 70.0, None, 2025),
+        ("edition", "Malaysia", 2019, None, "Pertanian", 1.0, None, 2025), ("edition", "Malaysia", 2018, None, "Pertanian", 3.0, None, 2025)}
+    assert _rows(activity.gdp_by_subactivity(spark, str(tmp_path), as_of=2025)) == {
+        ("W.P. Labuan", 2018, 2015, "Services", "Trade", 4.0, "preliminary", 2025), (*labuan, "Services", "Trade", 5.0, "estimate", 2025),
+        (*labuan, "Services", "Other Services", None, "estimate", 2025), (*labuan, "Import Duties", None, None, "estimate", 2025)}
 
 
 def test_sources_reconcile_by_state_letters(spark, monkeypatch):
