@@ -45,7 +45,7 @@ KINDS = (
     Kind("phone", "contains(text, '+')", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) between 10 and 15",
          r"x.hit rlike '^\\+(1|33|34|44|49)[^0-9]'", "tel|phone|call|fax|mobil|llam"),
 )
-CUE_REACH = 30  # characters before a candidate that are read for cue words
+CUE_REACH = 30  # characters before a candidate, back to the one before it, that are read for cue words
 SURE = 0.9  # probability from which a candidate that fails its format rule is reported
 
 
@@ -59,7 +59,7 @@ def candidates(kind: Kind, order: int) -> Column:
     worth = f"length({_DIGITS}) between 14 and 19" if kind.name == "card" else "true"
     found = "array<struct<start:int,sort:int,kind:string,end:int,rule:boolean,known:boolean,cue:boolean>>"
     start = "seen.at + length(x.gap)"
-    before = f"lower(substring(text, greatest({start} - {CUE_REACH - 1}, 1), least({start}, {CUE_REACH})))"
+    before = f"lower(right(x.gap, {CUE_REACH}))"
     span = f"struct({start}, {order}, '{kind.name}', {start} + length(x.hit), {kind.rule}, {kind.known}, {before} rlike '({kind.cues})')"
     return F.expr(f"""if({kind.hint}, aggregate(
         zip_with(split(text, '{pattern}', -1), regexp_extract_all(text, '{pattern}', 0), (gap, hit) -> struct(gap, hit)),
@@ -118,12 +118,14 @@ def find_personal_data(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) ->
 
 
 def redacted(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span in ``text`` replaced by its kind in angle brackets; all columns are kept.
+    """``docs`` with every span in ``text`` replaced by its kind in angle brackets; all columns are kept, whatever their names.
 
     Where spans overlap, the later one replaces what lies beyond the earlier one.  Null texts stay null.
     """
-    spans = find_personal_data(docs, tuple(docs.columns))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "text")
+    spans = find_personal_data(rows, ("_row",))
     masked = F.expr("""aggregate(spans, struct(0 as at, '' as done), (seen, x) -> if(x.end <= seen.at, seen, struct(x.end as at,
-        concat(seen.done, substring(text, seen.at + 1, greatest(x.start - seen.at, 0)), '<', upper(x.kind), '>') as done)),
-        seen -> concat(seen.done, substring(text, seen.at + 1)))""")
-    return spans.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
+        concat(seen.done, substring(_row.text, seen.at + 1, greatest(x.start - seen.at, 0)), '<', upper(x.kind), '>') as done)),
+        seen -> concat(seen.done, substring(_row.text, seen.at + 1)))""")
+    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("_row.text")).alias("text")
+    return spans.select(*[text if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns])
