@@ -23,7 +23,7 @@ from statloom.session import scratch_dir, stored
 from statloom.sinks.publish import with_printed_headers
 from statloom.sinks.replace import guarded_replace
 from statloom.sources.files import WORKBOOK_EXTENSIONS
-from statloom.sources.grids import GRID_CONTRACT, below_header, carried, cell, kept_rows
+from statloom.sources.grids import GRID_CONTRACT, below_header, carried, cell, kept_rows, on_sheets
 from statloom.sources.tables import read_table
 
 PRICES_AFTER = 2019
@@ -67,9 +67,7 @@ def _sentence(c: Column) -> Column:
 
 
 def _sheets(books: DataFrame, folder: str, pattern: str) -> DataFrame:
-    """Rows of a publication's workbooks on the sheets whose trimmed name matches ``pattern``, in any case."""
-    rows = kept_rows(books.where(F.col("folder") == folder), WORKBOOK_EXTENSIONS)
-    return rows.where(_text(F.col("sheet")).rlike(f"(?i)^({pattern})$"))
+    return on_sheets(kept_rows(books.where(F.col("folder") == folder), WORKBOOK_EXTENSIONS), pattern)
 
 
 def _sheet_counts(books: DataFrame, folder: str, rows: DataFrame, expected: int) -> DataFrame:

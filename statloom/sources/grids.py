@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from statloom.functions.text import blank_to_null
+from statloom.functions.text import blank_to_null, squish
 from statloom.sources.files import kept_file
 
 GRID_SCHEMA = StructType([
@@ -38,6 +38,15 @@ def cell(i: Column | int) -> Column:
     return F.get(F.col("cells"), i if isinstance(i, Column) else F.lit(i))
 
 
+def on_sheets(rows: DataFrame, pattern: str) -> DataFrame:
+    """The rows of sheets whose trimmed name matches ``pattern`` in any case, each row once.
+
+    A sheet has one name, so rows that lack it belong to it too; ``sheet`` comes back trimmed, with single spaces.
+    """
+    names = rows.groupBy("file", "sheet_no").agg(squish(F.max("sheet")).alias("sheet")).where(F.col("sheet").rlike(f"(?i)^({pattern})$"))
+    return rows.drop("sheet").dropDuplicates(["file", "sheet_no", "row"]).join(names, ["file", "sheet_no"])
+
+
 def below_header(rows: DataFrame, is_label, tier: int = 0) -> DataFrame:
     """The rows below each sheet's first row with a cell for which ``is_label`` holds.
 

@@ -59,7 +59,7 @@ def test_house_prices_are_read_by_position(spark):
 
 
 def test_unsold_measures_follow_the_order_of_the_first_block(spark):
-    table = housing.unsold_property(_books(spark, _unsold("2021Q2 a.xlsx"), _unsold("2021Q2 a.xls"), _unsold("Q1 2021.xlsx")))
+    table = housing.unsold_property(_books(spark, _unsold("2021Q2 a.xlsx"), _unsold("2021Q2 a.xlsx"), _unsold("2021Q2 a.xls"), _unsold("Q1 2021.xlsx")))
     rows = {(r.status, r.property_type): tuple(r)[5:] for r in table[0].collect()}
     assert rows == {(s, t): v for s in housing.STATUS_TABLES.values() for t, v in (("Semi-detached", (10.0, None, 2.5)), ("Low-cost house", (1.0, None, None)))}
     assert {(r.Date, r.state, r.price_range) for r in table[0].collect()} == {(dt.date(2021, 4, 1), "Kedah", "0-100")} and not _problems(table)
