@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.dates import make_quarter, release_quarter, release_year, sheet_date, sheet_date_violations
 from statloom.functions.numbers import cell_number
-from statloom.functions.text import recode, squish, strip, title_case
+from statloom.functions.text import recode, squish, title_case
 from statloom.operators.gates import GateError, contract_breaks, duplicate_keys, findings, missing_periods, raise_if_any
 from statloom.operators.joins import null_safe_join
 from statloom.operators.reshape import pivot_strict
