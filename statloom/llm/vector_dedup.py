@@ -1,9 +1,12 @@
 """Near-duplicate vectors within a label, found through an inverted multi-index.
 
 Each half of the vectors has a codebook of its own, and a pair of codes is a cell of a product grid.
-A vector visits the cells in the order of the least distance at which a partner could lie there, and
-stops where a partner would be too far away to link.  So it visits every cell that can hold one,
-and the links are complete.  The vectors of the visited cells are then compared exactly.
+A vector walks along the codes of both halves at once, in the order of the least distance at which a
+partner could lie in their cell, and stops where a partner would be too far away to link.  So it visits every
+cell that can hold one, and the links are complete.  The vectors of the visited cells are then compared exactly.
+
+The codebooks grow with the square root of the table.  Twice the codes halve the vectors that one is
+compared with and double the cells that it visits, so both grow alike, and more slowly than all pairs would.
 """
 
 from __future__ import annotations
@@ -17,15 +20,16 @@ from pyspark.sql import functions as F
 from statloom.llm.links import components, roots
 from statloom.session import stored
 
-CODES = 8  # per half: the grid has the square of this number of cells
-SAMPLE = 4096  # vectors, first in the order of a hash, that the codebooks are fitted to
+SAMPLE = 8192  # vectors, first in the order of a hash, that the codebooks are fitted to
+CODES = 8, SAMPLE // 16  # fewest and most codes of a half: the grid has the square of their number of cells
+ROWS_PER_CELL = 10_000  # distinct vectors for each cell of the grid: about there a visit costs as much as it saves
 BLOCK = 1024  # vectors of a cell, or visitors, compared at a time
 
 
-def codebook(points: np.ndarray, rounds: int = 15) -> np.ndarray:
-    """Centres of the points by Lloyd's method; fewer than CODES if there are fewer points."""
+def codebook(points: np.ndarray, codes: int, rounds: int = 15) -> np.ndarray:
+    """Centres of the points by Lloyd's method; fewer than ``codes`` if there are fewer points."""
     centres = np.unique(points, axis=0)
-    centres = centres[np.random.default_rng(3).permutation(len(centres))[:CODES]]
+    centres = centres[np.random.default_rng(3).permutation(len(centres))[:codes]]
     for _ in range(rounds):
         nearest = squares(points, centres).argmin(1)
         centres = np.stack([points[nearest == k].mean(0) if (nearest == k).any() else c for k, c in enumerate(centres)])
@@ -45,6 +49,20 @@ def least_moves(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np
     return own, np.divide(gap, 2 * between, out=np.zeros_like(gap), where=between > 0) ** 2
 
 
+def nearest_cells(first: np.ndarray, second: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of codes whose distances in both halves add up to at most ``reach``, nearest first.
+
+    The codes of each half are sorted, so behind every code of the first half the walk along the second one ends early.
+    """
+    a, b = np.argsort(first, kind="stable"), np.argsort(second, kind="stable")
+    ends = np.searchsorted(second[b], reach - first[a], side="right")
+    i = np.repeat(np.arange(len(a)), ends)
+    j = np.arange(len(i)) - np.repeat(np.cumsum(ends) - ends, ends)
+    i, j = a[i], b[j]
+    order = np.argsort(first[i] + second[j], kind="stable")
+    return i[order], j[order]
+
+
 def linked_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
 
@@ -58,38 +76,37 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity'))""")
     distinct = stored(rows.where(usable).groupBy("label", "embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
-    books = {}
+    codes, books = int(np.clip((distinct.count() / ROWS_PER_CELL) ** 0.5, *CODES)), {}
     sample = distinct.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE).collect()
     for size in {len(x[0]) for x in sample}:
         unit = normalised([x[0] for x in sample if len(x[0]) == size])
-        books[size] = codebook(unit[:, :size // 2]), codebook(unit[:, size // 2:])
+        books[size] = codebook(unit[:, :size // 2], codes), codebook(unit[:, size // 2:], codes)
     reach = 2 - 2 * threshold + 1e-9  # squared distance of unit vectors that just link
 
     def visits(frames: Iterator) -> Iterator:
         import pandas as pd
 
         for frame in frames:
-            sizes, cells = frame["embedding"].map(len).to_numpy(), np.empty(len(frame), object)
+            sizes, cells, units = frame["size"].to_numpy(), np.empty(len(frame), object), np.empty(len(frame), object)
             home = np.zeros(len(frame), np.int64)
             for size in set(sizes.tolist()):
                 at = np.flatnonzero(sizes == size)
+                unit = normalised(frame["embedding"].iloc[at])
+                units[at] = [x.tobytes() for x in unit]
                 if size not in books:  # a length that the sample lacks: one cell
                     cells[at] = [np.zeros(1, np.int64)] * len(at)
                     continue
-                unit = normalised(frame["embedding"].iloc[at])
                 (a, first), (b, second) = (least_moves(x, book) for x, book in zip((unit[:, :size // 2], unit[:, size // 2:]), books[size], strict=True))
-                home[at] = a * CODES + b
-                least = first[:, :, None] + second[:, None, :]
+                home[at] = a * codes + b
                 for row, k in enumerate(at):
-                    i, j = np.nonzero(least[row] <= reach)
-                    order = np.argsort(least[row][i, j], kind="stable")
-                    # a pair meets once, in the cell with the higher number
-                    cells[k] = np.array([c for c in (i * CODES + j)[order] if c >= home[k]], np.int64)
-            yield pd.DataFrame({"node": frame["node"], "home": home, "cells": cells})
-
-    visited = stored(distinct.select("node", "embedding").mapInPandas(visits, "node long, home long, cells array<long>"), "visited-cells")
-    placed = distinct.join(visited, "node").withColumn("size", F.size("embedding"))
-    visitors = placed.select("label", "size", "node", "home", F.explode("cells").alias("cell"))
+                    i, j = nearest_cells(first[row], second[row], reach)
+                    visited = i * codes + j
+                    cells[k] = visited[visited >= home[k]]  # a pair meets once, in the cell with the higher number
+            yield pd.DataFrame({**frame[["label", "size", "node", "copies"]], "home": home, "cells": cells, "unit": units})
+
+    visited = stored(distinct.select("label", F.size("embedding").alias("size"), "node", "copies", "embedding").mapInPandas(
+        visits, "label string, size int, node long, copies long, home long, cells array<long>, unit binary"), "visited-cells")
+    visitors = visited.select("label", "size", "node", "home", F.explode("cells").alias("cell"))
     cell = ["label", "size", "cell"]
     sizes = visitors.groupBy(*cell).agg(F.sum(F.expr("int(home = cell)")).alias("inside"), F.count("*").alias("all")).where("inside > 0 and all > 1")
     # visitors and members of a large cell are split into blocks, and each pair of blocks is a task's group
@@ -97,7 +114,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         *cell, "node", "home = cell as member", f"int(ceil(all / {BLOCK})) as vb", f"int(ceil(inside / {BLOCK})) as mb")
     blocks = dealt.select(*cell, "node", F.lit(False).alias("member"), F.expr("pmod(xxhash64(node), vb)").alias("v"), F.expr("explode(sequence(0, mb - 1))").alias("m")).union(
         dealt.where("member").select(*cell, "node", "member", F.expr("explode(sequence(0, vb - 1))").alias("v"), F.expr("pmod(xxhash64(node), mb)").alias("m")))
-    filled = blocks.withColumn("v", F.col("v").cast("int")).join(distinct.select("node", "embedding", "copies"), "node")
+    filled = blocks.withColumn("v", F.col("v").cast("int")).join(
+        visited.select("node", "copies", "unit", F.col("home").alias("home_here")), "node").withColumn("home_here", F.expr("home_here = cell"))
 
     def compare(frame):
         import pandas as pd
@@ -106,7 +124,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         guests, members = frame[~inside], frame[inside]
         if not len(guests) or not len(members):
             return pd.DataFrame({"node": [], "links": [], "root": []}).astype("int64")
-        near = normalised(guests["embedding"]) @ normalised(members["embedding"]).T >= threshold
+        vectors = [np.frombuffer(b"".join(x["unit"])).reshape(len(x), -1) for x in (guests, members)]
+        near = vectors[0] @ vectors[1].T >= threshold
         left, right = guests["node"].to_numpy(), members["node"].to_numpy()
         # two members of this cell meet twice, so one order counts
         near &= ~np.isin(left, frame["node"][frame["home_here"]].to_numpy())[:, None] | (left[:, None] < right)
@@ -117,8 +136,7 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         out = pd.DataFrame({"node": ids, "links": links.astype(np.int64), "root": ids[root]})
         return out[out["links"] > 0]
 
-    at_home = visited.select("node", F.col("home").alias("own"))
-    found = stored(filled.join(at_home, "node").withColumn("home_here", F.expr("own = cell")).drop("own").groupBy(*cell, "v", "m").applyInPandas(
+    found = stored(filled.groupBy(*cell, "v", "m").applyInPandas(
         compare, "node long, links long, root long"), "vector-links")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
