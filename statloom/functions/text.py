@@ -67,9 +67,9 @@ def recode(c: Column, mapping: dict[str, str], fallback: Column | None = None) -
     return F.coalesce(F.try_element_at(m, c), fallback if fallback is not None else c)
 
 
-def classify(c: Column, rules: list[tuple[str, str]], default: str | None = None) -> Column:
-    """Label of the first rule whose pattern matches (case-insensitive), else ``default``."""
+def classify(c: Column, rules: list[tuple[str, str]], default: Column | str | None = None, fold_case: bool = True) -> Column:
+    """Label of the first rule whose pattern occurs, else ``default``; ``fold_case`` reads capitals as small letters."""
     out = F.lit(default)
     for pattern, label in reversed(rules):
-        out = F.when(c.rlike(f"(?i){pattern}"), F.lit(label)).otherwise(out)
+        out = F.when(c.rlike(f"(?i){pattern}" if fold_case else pattern), F.lit(label)).otherwise(out)
     return out

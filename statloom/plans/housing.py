@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.dates import make_quarter, release_quarter, release_year, sheet_date, sheet_date_violations
 from statloom.functions.numbers import cell_number
-from statloom.functions.text import recode, squish, title_case
+from statloom.functions.text import classify, recode, squish, title_case
 from statloom.operators.gates import GateError, contract_breaks, duplicate_keys, findings, missing_periods, raise_if_any
 from statloom.operators.joins import null_safe_join
 from statloom.operators.reshape import pivot_strict
@@ -135,9 +135,7 @@ def unsold_property(books: DataFrame, since: dt.date = UNSOLD_FROM) -> tuple[Dat
                              "from_row": carried(F.when(price != "", F.col("row"))), "values": typed}).where(
         F.exists("values", lambda x: x["value"].isNotNull()))
     body = body.join(order, ["file", "sheet_no"], "left").withColumn("label", F.get("labels", F.col("row") - F.col("from_row"))["label"])
-    measure = F.lit(None).cast("string")
-    for start, name in UNSOLD_MEASURES.items():
-        measure = F.when(F.col("label").startswith(start), name).otherwise(measure)
+    measure = classify(F.col("label"), [(f"^{start}", name) for start, name in UNSOLD_MEASURES.items()])
     status = recode(F.upper(_text(F.col("sheet"))), STATUS_TABLES)
     long = stored(body.select("file", "Date", status.alias("status"), "state", F.regexp_replace(squish(F.replace("price_range", F.lit("RM"), F.lit(""))), r"\s*([-/])\s*", "$1").alias(
         "price_range"), measure.alias("measure"), F.inline("values")).where("lower(price_range) <> 'total' and state <> 'Malaysia'"), "unsold-cells")
