@@ -1,9 +1,11 @@
 """Plan shape: built-in expressions only, fact rows never broadcast, keep-last map-side combined."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from statloom.operators.gates import duplicate_keys
 from statloom.plans import gdp_quarterly, population, prices, trade
-from statloom.sources.tables import read_table
+from statloom.sources.tables import read_table, spread_rows
 
 
 def _plan(df) -> str:
@@ -33,3 +35,19 @@ def test_keep_last_is_a_hash_aggregation(spark, sf0001):
 def test_feed_plans_are_built_in(spark, sf0001, job):
     plan = _plan(job(spark, sf0001))
     assert "EvalPython" not in plan
+
+
+def test_duplicate_gate_never_broadcasts_the_rows(spark, tmp_path):
+    # Equal values compress to almost nothing, so by its size the file looks small enough to broadcast.
+    spark.range(20_000).selectExpr("id div 2 * 2 + if(id < 10, 0, id % 2) AS k", "'x' AS v").write.parquet(str(tmp_path / "feed.parquet"))
+    found = duplicate_keys(read_table(spark, str(tmp_path), "feed"), ["k"])
+    assert "BroadcastExchange" not in _plan(found)
+    assert sorted(tuple(r) for r in found.collect()) == [(k, "x", 2) for k in (0, 0, 2, 2, 4, 4, 6, 6, 8, 8)]
+
+
+def test_rows_of_a_dense_file_are_spread_by_their_number(spark, tmp_path):
+    spark.range(10_000).selectExpr("id % 2 AS k").coalesce(1).write.parquet(str(tmp_path / "feed.parquet"))
+    feed = read_table(spark, str(tmp_path), "feed")
+    sizes = [r["count"] for r in spread_rows(feed, rows_per_task=1000).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and sum(sizes) == 10_000 and max(sizes) < 1500
+    assert spread_rows(feed) is feed
