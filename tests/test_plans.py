@@ -30,6 +30,12 @@ def test_keep_last_is_a_hash_aggregation(spark, sf0001):
     assert keep_last and all("HashAggregate" in line for line in keep_last)
 
 
+@pytest.mark.parametrize("job", [trade.trade_revision_report, trade.trade_chapter_revisions])
+def test_files_are_compared_without_shuffling_a_row_per_month(spark, sf0001, job):
+    shuffles = [line for line in _plan(job(spark, sf0001)).splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not any("country#" in line and "month#" in line for line in shuffles)
+
+
 @pytest.mark.parametrize("job", [prices.cpi_latest_index, prices.price_duplicate_keys, population.coalesce_latest_population,
                                  gdp_quarterly.gdp_quarterly_levels])
 def test_feed_plans_are_built_in(spark, sf0001, job):
